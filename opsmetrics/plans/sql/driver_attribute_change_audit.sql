@@ -1,0 +1,40 @@
+-- Change audit over the daily driver roster: previous value, change flag and
+-- ever-changed flag per attribute, rows grouped by driver name.
+WITH lagged AS (
+    SELECT
+        *,
+        LAG(driver_id) OVER w AS prev_driver_id,
+        LAG(agency) OVER w AS prev_agency,
+        LAG(fms_vehicle_type) OVER w AS prev_fms_vehicle_type,
+        LAG(station_name) OVER w AS prev_station_name,
+        LAG(parcel_hub) OVER w AS prev_parcel_hub,
+        LAG(driver_status) OVER w AS prev_driver_status,
+        LAG(driver_name) OVER w AS prev_driver_name,
+        LAG(driver_group_name) OVER w AS prev_driver_group_name
+    FROM driver_days
+    WINDOW w AS (PARTITION BY driver_name ORDER BY status_date ASC NULLS LAST, driver_id ASC NULLS LAST, updated_at ASC NULLS LAST, agency ASC NULLS LAST, fms_vehicle_type ASC NULLS LAST, station_name ASC NULLS LAST, parcel_hub ASC NULLS LAST, driver_status ASC NULLS LAST, driver_group_name ASC NULLS LAST, shift_code ASC NULLS LAST)
+),
+flagged AS (
+    SELECT
+        *,
+        CASE WHEN prev_driver_id IS NOT NULL AND driver_id IS NOT NULL AND prev_driver_id <> driver_id THEN 1 ELSE 0 END AS is_driver_id_change,
+        CASE WHEN prev_agency IS NOT NULL AND agency IS NOT NULL AND prev_agency <> agency THEN 1 ELSE 0 END AS is_agency_transfer,
+        CASE WHEN prev_fms_vehicle_type IS NOT NULL AND fms_vehicle_type IS NOT NULL AND prev_fms_vehicle_type <> fms_vehicle_type THEN 1 ELSE 0 END AS is_fms_vehicle_type_change,
+        CASE WHEN prev_station_name IS NOT NULL AND station_name IS NOT NULL AND prev_station_name <> station_name THEN 1 ELSE 0 END AS is_station_change,
+        CASE WHEN prev_parcel_hub IS NOT NULL AND parcel_hub IS NOT NULL AND prev_parcel_hub <> parcel_hub THEN 1 ELSE 0 END AS is_parcel_hub_change,
+        CASE WHEN prev_driver_status IS NOT NULL AND driver_status IS NOT NULL AND prev_driver_status <> driver_status THEN 1 ELSE 0 END AS is_driver_status_change,
+        CASE WHEN prev_driver_name IS NOT NULL AND driver_name IS NOT NULL AND prev_driver_name <> driver_name THEN 1 ELSE 0 END AS is_driver_name_change,
+        CASE WHEN prev_driver_group_name IS NOT NULL AND driver_group_name IS NOT NULL AND prev_driver_group_name <> driver_group_name THEN 1 ELSE 0 END AS is_driver_group_name_change
+    FROM lagged
+)
+SELECT
+    *,
+    CASE WHEN driver_name IS NOT NULL THEN MAX(is_driver_id_change) OVER (PARTITION BY driver_name) ELSE 0 END AS is_driver_id_change_all,
+    CASE WHEN driver_name IS NOT NULL THEN MAX(is_agency_transfer) OVER (PARTITION BY driver_name) ELSE 0 END AS is_agency_transfer_all,
+    CASE WHEN driver_name IS NOT NULL THEN MAX(is_fms_vehicle_type_change) OVER (PARTITION BY driver_name) ELSE 0 END AS is_fms_vehicle_type_change_all,
+    CASE WHEN driver_name IS NOT NULL THEN MAX(is_station_change) OVER (PARTITION BY driver_name) ELSE 0 END AS is_station_change_all,
+    CASE WHEN driver_name IS NOT NULL THEN MAX(is_parcel_hub_change) OVER (PARTITION BY driver_name) ELSE 0 END AS is_parcel_hub_change_all,
+    CASE WHEN driver_name IS NOT NULL THEN MAX(is_driver_status_change) OVER (PARTITION BY driver_name) ELSE 0 END AS is_driver_status_change_all,
+    CASE WHEN driver_name IS NOT NULL THEN MAX(is_driver_name_change) OVER (PARTITION BY driver_name) ELSE 0 END AS is_driver_name_change_all,
+    CASE WHEN driver_name IS NOT NULL THEN MAX(is_driver_group_name_change) OVER (PARTITION BY driver_name) ELSE 0 END AS is_driver_group_name_change_all
+FROM flagged
