@@ -1,19 +1,19 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""Reference SQL (DuckDB dialect) stating what the queries return.
 
-Each file is named after the query it describes and reads the source tables as
-views of the same names. Tests run them in DuckDB and compare with the Spark jobs.
+Each constant reads the source tables as views of the same names and uses the
+default parameters of its query. Tests run them in DuckDB and compare the rows
+with the Spark jobs; they are a check of the jobs, not a second implementation
+that the library runs.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+from opsmetrics.plans.sql import last_mile, marketplace, roster, scan_quality
 
 
 def reference_sql(name: str) -> str:
-    """Text of the reference SQL file ``<name>.sql``."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """Reference SQL of query ``name``."""
+    return REFERENCE_SQL[name]
 
 
-def available() -> list[str]:
-    """Names of all queries with a reference SQL file."""
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+REFERENCE_SQL: dict[str, str] = {**roster.QUERIES, **last_mile.QUERIES, **marketplace.QUERIES, **scan_quality.QUERIES}
