@@ -2,7 +2,7 @@
 
 import pytest
 
-from opsmetrics.plans import last_mile, roster
+from opsmetrics.plans import last_mile, marketplace, roster
 from opsmetrics.plans.sql import REFERENCE_SQL
 from tests.compare import assert_same
 
@@ -35,6 +35,16 @@ JOBS = {
     "bulky_class_mismatch": last_mile.bulky_class_mismatch,
     "handover_credit_breakdown": last_mile.handover_credit_breakdown,
     "scan_lookup_misses": last_mile.scan_lookup_misses,
+    "user_snapshot_for_day": marketplace.user_snapshot_for_day,
+    "eligible_users": marketplace.eligible_users,
+    "first_order_times": marketplace.first_order_times,
+    "unified_sales_facts": marketplace.unified_sales_facts,
+    "daily_active_users": marketplace.daily_active_users,
+    "daily_new_users": marketplace.daily_new_users,
+    "daily_buyers_sellers": marketplace.daily_buyers_sellers,
+    "daily_marketplace_kpis": marketplace.daily_marketplace_kpis,
+    "eligibility_changes": marketplace.eligibility_changes,
+    "kpi_restatement_diff": marketplace.kpi_restatement_diff,
 }
 
 
@@ -43,7 +53,7 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same(JOBS[name](spark, sf001), REFERENCE_SQL[name], sf001)
 
 
-@pytest.mark.parametrize("name", ["driver_daily_productivity", "driver_attribute_change_audit", "enriched_scans"])
+@pytest.mark.parametrize("name", ["driver_daily_productivity", "driver_attribute_change_audit", "enriched_scans", "daily_marketplace_kpis", "first_order_times"])
 def test_matches_reference_sql_on_odd_rows(spark, name):
     import os
 
