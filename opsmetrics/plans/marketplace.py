@@ -204,6 +204,11 @@ def daily_marketplace_kpis(spark: SparkSession, source_dir: str, run_date=None,
     return marketplace_kpis(MarketplaceSources.load(spark, source_dir), as_date(run_date, DEFAULT_RUN_DATE), min_year)
 
 
+def marketplace_kpis_for(spark: SparkSession, source_dir: str, run_date=None, min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
+    """The daily KPI table of a scheduled run: ``run_date`` defaults to today."""
+    return marketplace_kpis(MarketplaceSources.load(spark, source_dir), as_date(run_date), min_year)
+
+
 def eligibility_changes(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
     """Users whose eligibility differs between the two latest snapshots before ``run_date``."""
     src = MarketplaceSources.load(spark, source_dir)

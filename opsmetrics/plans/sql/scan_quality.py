@@ -1,3 +1,56 @@
-"""Reference SQL of the scan and history quality reports."""
+"""Reference SQL of the scan and history quality reports, default window 2024-10-01..2024-10-15."""
 
-QUERIES: dict[str, str] = {}
+from opsmetrics.plans.sql.last_mile import ENRICHED_CTE, WINDOW, payload_id, tag_id
+
+QUARANTINE_BAD_SCANS = f"""
+SELECT * FROM (
+    SELECT *,
+           CASE WHEN user_id IS NULL THEN 'null_user'
+                WHEN user_id = 0 AND {tag_id('operator')} IS NULL THEN 'bad_operator_tag'
+                WHEN content_station_id IS NULL THEN 'null_station'
+                WHEN ctime IS NULL THEN 'null_ctime'
+                WHEN status IN (50, 137) AND {payload_id('content')} IS NULL THEN 'bad_handover_payload'
+                WHEN tz_type = 'local' AND biz_date <> CAST(make_timestamp((ctime + 28800) * 1000000) AS DATE)
+                    THEN 'late'
+           END AS reason
+    FROM tracking WHERE biz_date {WINDOW}
+) t WHERE reason IS NOT NULL
+"""
+
+REPEATED_SCAN_COUNTS = """
+SELECT *, COUNT(*) AS copies FROM tracking GROUP BY ALL HAVING COUNT(*) > 1
+"""
+
+AGENCY_TRANSFER_ANOMALIES = """
+SELECT DISTINCT * FROM (
+    SELECT driver_id, transfer_date, 'same_day_tie' AS issue FROM agency_transfers
+    GROUP BY driver_id, transfer_date
+    HAVING COUNT(DISTINCT agency_history) + MAX(CASE WHEN agency_history IS NULL THEN 1 ELSE 0 END) >= 2
+    UNION ALL
+    SELECT driver_id, transfer_date, 'repeated_row' FROM agency_transfers
+    GROUP BY driver_id, transfer_date, agency_history HAVING COUNT(*) > 1
+    UNION ALL
+    SELECT driver_id, transfer_date, 'null_date' FROM agency_transfers WHERE transfer_date IS NULL
+    UNION ALL
+    SELECT driver_id, transfer_date, 'null_agency' FROM agency_transfers WHERE agency_history IS NULL
+    UNION ALL
+    SELECT driver_id, transfer_date, 'unknown_driver' FROM agency_transfers
+    WHERE driver_id NOT IN (SELECT driver_id FROM drivers)
+) t
+"""
+
+ROSTER_SCAN_RECONCILIATION = f"""WITH {ENRICHED_CTE},
+r AS (SELECT DISTINCT status_date, driver_id FROM driver_days WHERE status_date {WINDOW} AND driver_id IS NOT NULL),
+s AS (SELECT DISTINCT status_date, driver_id FROM enriched WHERE driver_id IS NOT NULL)
+SELECT COALESCE(r.status_date, s.status_date) AS status_date, COALESCE(r.driver_id, s.driver_id) AS driver_id,
+       r.driver_id IS NOT NULL AS in_roster, s.driver_id IS NOT NULL AS in_scans
+FROM r FULL OUTER JOIN s ON r.status_date = s.status_date AND r.driver_id = s.driver_id
+WHERE r.driver_id IS NULL OR s.driver_id IS NULL
+"""
+
+QUERIES = {
+    "quarantine_bad_scans": QUARANTINE_BAD_SCANS,
+    "repeated_scan_counts": REPEATED_SCAN_COUNTS,
+    "agency_transfer_anomalies": AGENCY_TRANSFER_ANOMALIES,
+    "roster_scan_reconciliation": ROSTER_SCAN_RECONCILIATION,
+}

@@ -88,7 +88,8 @@ def replace_days(df: DataFrame, name: str, day_col: str, start: dt.date, end: dt
         )
     spark.catalog.dropTempView(view)
     in_range = df.filter(F.col(day_col).between(F.lit(start), F.lit(end)))
-    in_range.select(*stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name)
+    # The range is empty now, so appending the new rows replaces exactly those days.
+    in_range.select(*stored).write.mode("append").insertInto(name)
     return spark.table(name).select(*columns)
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from opsmetrics.plans import last_mile, marketplace, roster
+from opsmetrics.plans import last_mile, marketplace, roster, scan_quality
 from opsmetrics.plans.sql import REFERENCE_SQL
 from tests.compare import assert_same
 
@@ -45,6 +45,10 @@ JOBS = {
     "daily_marketplace_kpis": marketplace.daily_marketplace_kpis,
     "eligibility_changes": marketplace.eligibility_changes,
     "kpi_restatement_diff": marketplace.kpi_restatement_diff,
+    "quarantine_bad_scans": scan_quality.quarantine_bad_scans,
+    "repeated_scan_counts": scan_quality.repeated_scan_counts,
+    "agency_transfer_anomalies": scan_quality.agency_transfer_anomalies,
+    "roster_scan_reconciliation": scan_quality.roster_scan_reconciliation,
 }
 
 
