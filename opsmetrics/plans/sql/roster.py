@@ -27,18 +27,27 @@ _ALLS = ",\n    ".join(
     for _, f in ATTRIBUTES
 )
 
-# Rows with previous values and row-level change flags.
-FLAGGED_CTE = f"""
+
+
+def flagged_cte(order: str = ORDER) -> str:
+    """CTEs lagged and flagged: roster rows with previous values and row-level change flags."""
+    return f"""
 lagged AS (
     SELECT *, {_LAGS}
     FROM driver_days
-    WINDOW w AS (PARTITION BY driver_name ORDER BY {ORDER})
+    WINDOW w AS (PARTITION BY driver_name ORDER BY {order})
 ),
 flagged AS (
     SELECT *, {_FLAGS}
     FROM lagged
 )"""
 
+
+FLAGGED_CTE = flagged_cte()
+
+# Ever-changed flags over the rows of CTE flagged.
+EVER_FLAGS = _ALLS
+
 DRIVER_ATTRIBUTE_CHANGE_AUDIT = f"""
 WITH {FLAGGED_CTE}
 SELECT *, {_ALLS}
