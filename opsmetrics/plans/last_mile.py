@@ -92,15 +92,25 @@ def resolve_scans(tracking: DataFrame, start: dt.date, end: dt.date, rules: Rule
     Keeps the market's local feed, scans with a station, and users that carry an
     operator tag on some window scan. Repeated scans repeat.
     """
-    scans = in_window(tracking, "biz_date", start, end).filter(
+    scans = scan_candidates(tracking, start, end, rules)
+    admitted = scans.join(active_operator_ids(tracking, start, end), "user_id", "left_semi")
+    return with_resolved_driver(admitted)
+
+
+def scan_candidates(tracking: DataFrame, start: dt.date, end: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Window scans that ``resolve_scans`` keeps once their user is admitted."""
+    return in_window(tracking, "biz_date", start, end).filter(
         F.col("status").isin(*rules.scan_statuses)
         & (F.col("region_code") == rules.region)
         & (F.col("tz_type") == rules.tz_type)
         & F.col("content_station_id").isNotNull()
         & F.col("user_id").isNotNull()
-    )
-    admitted = scans.join(active_operator_ids(tracking, start, end), "user_id", "left_semi")
-    return admitted.select(
+    ).select("shipment_id", "user_id", "operator", "status", "content_station_id", "biz_date")
+
+
+def with_resolved_driver(scans: DataFrame) -> DataFrame:
+    """Admitted scans in the resolved-scan layout, the driver id taken from the tag for user 0."""
+    return scans.select(
         "shipment_id",
         resolved_driver_id(F.col("user_id"), F.col("operator")).alias("driver_id"),
         "status",
@@ -211,18 +221,24 @@ def enrich_scans(
     )
 
 
-def first_handovers_of(tracking: DataFrame, start: dt.date, end: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """First handover scan per (day, shipment, status) and the previous driver in its payload.
-
-    The earliest non-NULL ``ctime`` wins; among scans at that time the smallest
-    payload id, NULL first. One hash-partitioned aggregation, no sort of the log.
-    """
+def handover_rows(tracking: DataFrame, start: dt.date, end: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Handover scans of the market's local feed in the window, with the payload's previous driver."""
     rows = in_window(tracking, "biz_date", start, end).filter(
         F.col("status").isin(rules.handover_assigned, rules.handover_success)
         & (F.col("region_code") == rules.region)
         & (F.col("tz_type") == rules.tz_type)
     )
-    pre = json_int("content", "pre_driver_id")
+    return rows.select("biz_date", "shipment_id", "status", "ctime", json_int("content", "pre_driver_id").alias("pre_driver_id"))
+
+
+def earliest_handovers(rows: DataFrame) -> DataFrame:
+    """First handover per (day, shipment, status) of ``handover_rows`` output.
+
+    The earliest non-NULL ``ctime`` wins; among scans at that time the smallest
+    payload id, NULL first. One hash-partitioned aggregation, no sort of the log;
+    a min is also what a streaming aggregation can keep up to date.
+    """
+    pre = F.col("pre_driver_id")
     earliest = F.min(
         F.when(F.col("ctime").isNotNull(), F.struct(F.col("ctime").alias("t"), pre.isNotNull().alias("has"), pre.alias("pre")))
     )
@@ -237,6 +253,11 @@ def first_handovers_of(tracking: DataFrame, start: dt.date, end: dt.date, rules:
     )
 
 
+def first_handovers_of(tracking: DataFrame, start: dt.date, end: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """First handover scan per (day, shipment, status) and the previous driver in its payload."""
+    return earliest_handovers(handover_rows(tracking, start, end, rules))
+
+
 def handover_counts_of(
     firsts: DataFrame, scanned_driver_ids: DataFrame, src: LastMileSources, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -454,15 +475,19 @@ def agency_headcount_by_day(spark: SparkSession, source_dir: str, start=None, en
 def station_daily_deliveries(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
     """Drivers and distinct parcels assigned, delivered and delivered bulky, per station and day."""
     run = LastMileRun.load(spark, source_dir, start, end)
-    r = run.rules
+    return station_counts(run.enriched_rows(), run.rules)
+
+
+def station_counts(enriched_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per station and day: distinct drivers and distinct parcels assigned, delivered, delivered bulky."""
     s = F.col("status")
     return count_distinct_by(
-        run.enriched_rows(), ["status_date", "station_id"],
+        enriched_rows, ["status_date", "station_id"],
         {
             "drivers": ("driver_id", None),
-            "assigned": ("shipment_id", s.isin(*r.delivery_assigned)),
-            "delivered": ("shipment_id", s.isin(*r.delivery_success)),
-            "bulky_delivered": ("shipment_id", s.isin(*r.delivery_success) & (F.col("bulky_type") == 1)),
+            "assigned": ("shipment_id", s.isin(*rules.delivery_assigned)),
+            "delivered": ("shipment_id", s.isin(*rules.delivery_success)),
+            "bulky_delivered": ("shipment_id", s.isin(*rules.delivery_success) & (F.col("bulky_type") == 1)),
         },
     )
 
