@@ -231,24 +231,32 @@ def handover_rows(tracking: DataFrame, start: dt.date, end: dt.date, rules: Rule
     return rows.select("biz_date", "shipment_id", "status", "ctime", json_int("content", "pre_driver_id").alias("pre_driver_id"))
 
 
+# Packing (scan time, payload id) into one decimal: the time times this factor plus the id shifted to
+# 1..2^32 (0 for a NULL id). Its min is the earliest time, then NULL id first, then the smallest id.
+_TIME_FACTOR = 10**10
+_ID_SHIFT = 2**31 + 1
+
+
 def earliest_handovers(rows: DataFrame) -> DataFrame:
     """First handover per (day, shipment, status) of ``handover_rows`` output.
 
     The earliest non-NULL ``ctime`` wins; among scans at that time the smallest
-    payload id, NULL first. One hash-partitioned aggregation, no sort of the log;
-    a min is also what a streaming aggregation can keep up to date.
+    payload id, NULL first. The order is packed into one decimal so the min is a
+    hash aggregation combined map-side (a min over a struct would sort every
+    row); a min is also what a streaming aggregation keeps up to date.
     """
-    pre = F.col("pre_driver_id")
-    earliest = F.min(
-        F.when(F.col("ctime").isNotNull(), F.struct(F.col("ctime").alias("t"), pre.isNotNull().alias("has"), pre.alias("pre")))
-    )
+    tie = F.coalesce(F.col("pre_driver_id").cast("long") + F.lit(_ID_SHIFT), F.lit(0))
+    packed = F.col("ctime").cast("decimal(38,0)") * F.lit(_TIME_FACTOR) + tie
+    first = F.col("_first")
+    first_tie = F.pmod(first, F.lit(_TIME_FACTOR))
+    first_time = ((first - first_tie) / F.lit(_TIME_FACTOR)).cast("long")
     return (
         rows.groupBy("biz_date", "shipment_id", "status")
-        .agg(earliest.alias("_first"))
+        .agg(F.min(packed).alias("_first"))
         .select(
             "biz_date", "shipment_id", "status",
-            F.timestamp_seconds(F.col("_first.t")).alias("first_feeding_time"),
-            F.col("_first.pre").alias("pre_driver_id"),
+            F.timestamp_seconds(first_time).alias("first_feeding_time"),
+            F.when(first_tie != 0, first_tie.cast("long") - F.lit(_ID_SHIFT)).cast("int").alias("pre_driver_id"),
         )
     )
 
@@ -346,6 +354,7 @@ class LastMileRun:
         self.start = as_date(start, DEFAULT_START)
         self.end = as_date(end, DEFAULT_END)
         self.rules = rules
+        self._enriched_rows: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, source_dir: str, start=None, end=None, rules: Rules = DEFAULT_RULES):
@@ -355,7 +364,10 @@ class LastMileRun:
         return resolve_scans(self.src.tracking, self.start, self.end, self.rules)
 
     def enriched_rows(self) -> DataFrame:
-        return enrich_scans(self.resolved(), self.src, self.rules)
+        # Built once per run: the reports use it twice, and building it runs the broadcast size checks.
+        if self._enriched_rows is None:
+            self._enriched_rows = enrich_scans(self.resolved(), self.src, self.rules)
+        return self._enriched_rows
 
     def enriched(self) -> DataFrame:
         return self.enriched_rows().distinct().select(*ENRICHED_COLUMNS)

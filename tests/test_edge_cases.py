@@ -106,3 +106,22 @@ def test_bad_digital_order_id_fails(spark):
         marketplace.first_order_times_of(items, orders).collect()
     dropped = table(spark, "digital_orders", [(1, "12x", 10, 0.0, "P1")])
     assert marketplace.first_order_times_of(items, dropped).count() == 0
+
+
+def test_earliest_handover_tie_rules(spark):
+    rows = spark.createDataFrame(
+        [
+            # Equal earliest times: the NULL payload id wins over any id.
+            (day(1), 1, 50, 100, 9), (day(1), 1, 50, 100, None), (day(1), 1, 50, 101, None),
+            # Equal earliest times, no NULL: the smallest id, negatives included; later times never win.
+            (day(1), 2, 50, 200, 7), (day(1), 2, 50, 200, -3), (day(1), 2, 50, 150, 2147483647),
+            # NULL times are ignored, and a group with only NULL times has no first handover.
+            (day(1), 3, 137, None, 1), (day(1), 3, 137, 5, -2147483648), (day(2), 4, 137, None, 8),
+        ],
+        "biz_date date, shipment_id bigint, status int, ctime bigint, pre_driver_id int",
+    )
+    got = {
+        (r.shipment_id, r.status): (None if r.first_feeding_time is None else int(r.first_feeding_time.timestamp()), r.pre_driver_id)
+        for r in last_mile.earliest_handovers(rows).collect()
+    }
+    assert got == {(1, 50): (100, None), (2, 50): (150, 2147483647), (3, 137): (5, -2147483648), (4, 137): (None, None)}
