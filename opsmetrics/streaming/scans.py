@@ -10,9 +10,11 @@ report over the whole log.
   Parquet file sink commits each batch once.
 * ``first_handovers`` - a streaming min aggregation per (day, shipment, status);
   a later scan with a smaller time replaces the earlier answer.
-* ``ScanAdmission`` - keeps candidate scans and admitted users as batch logs. A
-  scan is released in the batch where both it and its user's first tagged scan
-  have arrived, so each scan is released exactly once.
+* ``ScanAdmission`` - keeps admitted users and the scans still waiting for their
+  user as batch logs. A scan is released in the batch where both it and its
+  user's first tagged scan have arrived, so each scan is released exactly once;
+  only waiting scans are kept, so a batch reads the few scans of users without
+  a tag, not the whole log.
 * ``resolved_scans`` - the released scans, append only.
 * ``station_daily_deliveries`` / ``driver_productivity`` - recompute only the
   (day, station) keys or days that a batch touched, from the released scans of
@@ -114,17 +116,17 @@ def first_handovers(
 class ScanAdmission:
     """Scans wait until their user has an operator tag on some window scan, then are released once.
 
-    ``candidates`` holds every candidate scan by arrival batch and day;
     ``admitted`` holds each user once, in the batch of their first tagged scan;
-    ``resolved`` holds the released scans by release batch and day.
+    ``waiting`` holds the candidate scans whose user was not admitted when they
+    arrived; ``resolved`` holds the released scans by release batch and day.
     """
 
     def __init__(self, spark: SparkSession, root: str, start: dt.date, end: dt.date, rules: Rules):
         self.start, self.end, self.rules = start, end, rules
-        self.candidates = BatchLog(spark, f"{root}/candidates", CANDIDATE_SCHEMA, ["biz_date"])
         self.admitted = BatchLog(spark, f"{root}/admitted", USER_SCHEMA)
+        self.waiting = BatchLog(spark, f"{root}/waiting", CANDIDATE_SCHEMA)
         self.resolved = BatchLog(spark, f"{root}/resolved", RESOLVED_SCHEMA, ["biz_date"])
-        for log in (self.candidates, self.admitted, self.resolved):
+        for log in (self.admitted, self.waiting, self.resolved):
             log.ensure()
 
     def step(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -136,14 +138,17 @@ class ScanAdmission:
         )
         new_users = tagged.join(self.admitted.read(before=batch_id), "user_id", "left_anti")
         self.admitted.write(new_users, batch_id)
-        self.candidates.write(scan_candidates(rows, self.start, self.end, self.rules), batch_id)
 
         users_so_far = self.admitted.read(upto=batch_id).select("user_id")
-        users_now = broadcast_if_small(self.admitted.read(only=batch_id).select("user_id"), BROADCAST_ROWS)
-        arrived_now = self.candidates.read(only=batch_id).join(users_so_far, "user_id", "left_semi")
-        waited = self.candidates.read(before=batch_id).join(users_now, "user_id", "left_semi")
-        released = with_resolved_driver(arrived_now.unionByName(waited))
-        self.resolved.write(released, batch_id)
+        candidates = scan_candidates(rows, self.start, self.end, self.rules)
+        self.waiting.write(candidates.join(users_so_far, "user_id", "left_anti"), batch_id)
+        arrived_now = candidates.join(users_so_far, "user_id", "left_semi")
+        released = arrived_now
+        users_now = self.admitted.read(only=batch_id).select("user_id")
+        if not users_now.isEmpty():
+            waited = self.waiting.read(before=batch_id).join(broadcast_if_small(users_now, BROADCAST_ROWS), "user_id", "left_semi")
+            released = arrived_now.unionByName(waited.select(*arrived_now.columns))
+        self.resolved.write(with_resolved_driver(released), batch_id)
         return self.resolved.read(only=batch_id)
 
 
@@ -221,15 +226,15 @@ def driver_productivity(
         seen = enrich_scans(released, src, rules).select("driver_id").distinct()
         scanned.write(seen.join(scanned.read(before=batch_id), "driver_id", "left_anti"), batch_id)
 
-        new_drivers = broadcast_if_small(scanned.read(only=batch_id).select(F.col("driver_id").alias("_new")), BROADCAST_ROWS)
-        credited_late = handovers.read(upto=batch_id).join(
-            new_drivers, F.col("pre_driver_id").cast("long") == F.col("_new"), "left_semi"
-        )
-        days = sorted(
-            set(_days_of(released, "biz_date"))
-            | set(_days_of(handovers.read(only=batch_id), "biz_date"))
-            | set(_days_of(credited_late, "biz_date"))
-        )
+        days = set(_days_of(released, "biz_date")) | set(_days_of(handovers.read(only=batch_id), "biz_date"))
+        new_drivers = scanned.read(only=batch_id).select(F.col("driver_id").alias("_new"))
+        if not new_drivers.isEmpty():
+            # Handovers that already arrived now count for a driver first seen in this batch.
+            credited_late = handovers.read(upto=batch_id).join(
+                broadcast_if_small(new_drivers, BROADCAST_ROWS), F.col("pre_driver_id").cast("long") == F.col("_new"), "left_semi"
+            )
+            days |= set(_days_of(credited_late, "biz_date"))
+        days = sorted(days)
         if not days:
             return
         scans = admission.resolved.read(upto=batch_id).filter(F.col("biz_date").isin(*days))
