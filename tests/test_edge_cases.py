@@ -1,4 +1,7 @@
-"""Hand-derived cases of the point-in-time agency, first handover, marketplace day and driver day rules."""
+"""Hand-derived cases of the point-in-time agency, first handover, marketplace day and driver day rules.
+
+All rows in these cases are made up for the tests.
+"""
 
 import datetime as dt
 

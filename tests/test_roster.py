@@ -1,3 +1,8 @@
+"""Roster audit and duplicate flags: the reference SQL on the test tables, and small cases.
+
+The driver names, agencies and ids in the small cases are made up for the tests.
+"""
+
 import datetime as dt
 
 from pyspark.sql import Row
