@@ -65,3 +65,39 @@ def test_identity_clusters(spark):
     df = spark.createDataFrame(rows, "driver_id bigint, driver_name string")
     got = {(r.driver_id, r.cluster_id, r.cluster_size) for r in roster.identity_clusters(df).collect()}
     assert got == {(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1), (6, 6, 1)}
+
+
+def _union_find_clusters(pairs):
+    """Brute force: components of ids linked by shared names, labelled by their smallest id."""
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    first_id_of_name = {}
+    for driver_id, name in pairs:
+        parent.setdefault(driver_id, driver_id)
+        if name is None:
+            continue
+        if name in first_id_of_name:
+            a, b = find(driver_id), find(first_id_of_name[name])
+            parent[max(a, b)] = min(a, b)
+        else:
+            first_id_of_name[name] = driver_id
+    label = {x: find(x) for x in parent}
+    sizes = {}
+    for root in label.values():
+        sizes[root] = sizes.get(root, 0) + 1
+    return {(x, label[x], sizes[label[x]]) for x in parent}
+
+
+def test_identity_clusters_match_brute_force(spark, sf001):
+    from opsmetrics.sources.tables import read_table
+
+    roster_rows = read_table(spark, sf001, "driver_days").filter("driver_id is not null")
+    pairs = [(r.driver_id, r.driver_name) for r in roster_rows.select("driver_id", "driver_name").distinct().collect()]
+    got = {(r.driver_id, r.cluster_id, r.cluster_size) for r in roster.driver_identity_clusters(spark, sf001).collect()}
+    assert got == _union_find_clusters(pairs)
