@@ -135,3 +135,20 @@ def approx_window_reach(spark: SparkSession, source_dir: str, start=None, end=No
         scans, [],
         {"shipments": ("shipment_id", None), "drivers": ("driver_id", None), "stations": ("content_station_id", None)},
     )
+
+
+def scan_arrival_lag(spark: SparkSession, source_dir: str, start=None, end=None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per feed day of the market's local feed: scans and parcels by how many days late they arrived.
+
+    ``lag_days`` is the feed day minus the local day of the scan time (0 when on
+    time); scans without a time are left out. The largest lag says how far back a
+    daily rerun has to reach to pick up late scans.
+    """
+    run = LastMileRun.load(spark, source_dir, start, end, rules)
+    rows = in_window(run.src.tracking, "biz_date", run.start, run.end).filter(
+        (F.col("region_code") == rules.region) & (F.col("tz_type") == rules.tz_type) & F.col("ctime").isNotNull()
+    )
+    lag = F.datediff(F.col("biz_date"), utc_date_of_epoch("ctime", rules.local_utc_offset_hours))
+    return rows.groupBy("biz_date", lag.alias("lag_days")).agg(
+        F.count(F.lit(1)).alias("scans"), F.count_distinct("shipment_id").alias("shipments")
+    )

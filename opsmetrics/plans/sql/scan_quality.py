@@ -48,9 +48,21 @@ FROM r FULL OUTER JOIN s ON r.status_date = s.status_date AND r.driver_id = s.dr
 WHERE r.driver_id IS NULL OR s.driver_id IS NULL
 """
 
+# Local-feed scans per feed day by days between the scan's local day and the feed day.
+SCAN_ARRIVAL_LAG = f"""
+SELECT biz_date,
+       datediff('day', CAST(make_timestamp((ctime + 28800) * 1000000) AS DATE), biz_date) AS lag_days,
+       COUNT(*) AS scans,
+       COUNT(DISTINCT shipment_id) AS shipments
+FROM tracking
+WHERE biz_date {WINDOW} AND region_code = 'PH' AND tz_type = 'local' AND ctime IS NOT NULL
+GROUP BY ALL
+"""
+
 QUERIES = {
     "quarantine_bad_scans": QUARANTINE_BAD_SCANS,
     "repeated_scan_counts": REPEATED_SCAN_COUNTS,
     "agency_transfer_anomalies": AGENCY_TRANSFER_ANOMALIES,
     "roster_scan_reconciliation": ROSTER_SCAN_RECONCILIATION,
+    "scan_arrival_lag": SCAN_ARRIVAL_LAG,
 }

@@ -50,6 +50,7 @@ JOBS = {
     "agency_transfer_anomalies": scan_quality.agency_transfer_anomalies,
     "roster_scan_reconciliation": scan_quality.roster_scan_reconciliation,
     "productivity_day_upsert": jobs.productivity_day_upsert,
+    "scan_arrival_lag": scan_quality.scan_arrival_lag,
 }
 
 
