@@ -43,14 +43,19 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_
     return reader.parquet(path)
 
 
+# Version of the streams' plans and state layout. Raise it when a change makes old checkpoints
+# incompatible; streams then start from empty state in a new folder instead of failing on the old one.
+STATE_VERSION = 1
+
+
 def stream_root(spark: SparkSession, query: str, source_dir: str) -> str:
     """Folder of one stream's checkpoint and tables, under the session's shared checkpoint folder.
 
-    One folder per query and source folder, so rerunning the same query on the
-    same source resumes where it stopped.
+    One folder per query, state version and source folder, so rerunning the same
+    query on the same source resumes where it stopped.
     """
     digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{query}-{digest}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{query}-v{STATE_VERSION}-{digest}"
 
 
 def run_until_caught_up(writer: DataStreamWriter, root: str) -> None:
