@@ -93,7 +93,24 @@ GROUP BY status_date, driver_id
 HAVING SUM(copies) > 1
 """
 
+# Driver ids linked through shared names: reachability over id-name-id links, labelled by the smallest id.
+DRIVER_IDENTITY_CLUSTERS = """
+WITH RECURSIVE links AS (
+    SELECT DISTINCT a.driver_id AS src, b.driver_id AS dst
+    FROM driver_days a JOIN driver_days b ON a.driver_name = b.driver_name
+    WHERE a.driver_id IS NOT NULL AND b.driver_id IS NOT NULL
+),
+reach(src, dst) AS (
+    SELECT DISTINCT driver_id, driver_id FROM driver_days WHERE driver_id IS NOT NULL
+    UNION
+    SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src
+),
+labels AS (SELECT src AS driver_id, MIN(dst) AS cluster_id FROM reach GROUP BY src)
+SELECT driver_id, cluster_id, COUNT(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM labels
+"""
+
 QUERIES = {
+    "driver_identity_clusters": DRIVER_IDENTITY_CLUSTERS,
     "driver_attribute_change_audit": DRIVER_ATTRIBUTE_CHANGE_AUDIT,
     "drivers_ever_changed_agency": DRIVERS_EVER_CHANGED_AGENCY,
     "driver_change_counts": DRIVER_CHANGE_COUNTS,
