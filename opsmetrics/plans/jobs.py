@@ -80,14 +80,25 @@ def run_daily_marketplace_kpis(spark: SparkSession, source_dir: str, table: str,
 
 
 def run_driver_daily_productivity(spark: SparkSession, source_dir: str, table: str, start, end) -> DataFrame:
-    """Driver productivity job for ``[start, end]``; the table is replaced in full."""
-    return replace_table(last_mile.driver_daily_productivity(spark, source_dir, start, end), table)
+    """Driver productivity job for ``[start, end]``; the table is replaced in full, partitioned by day."""
+    return replace_table(last_mile.driver_daily_productivity(spark, source_dir, start, end), table, ["status_date"])
 
 
 def run_driver_productivity_to_date(spark: SparkSession, source_dir: str, table: str, run_date=None) -> DataFrame:
-    """Rolling daily rerun from the first report day to yesterday; the table is replaced in full."""
+    """Rolling daily rerun from the first report day to yesterday; the table is replaced in full, partitioned by day."""
     day = as_date(run_date)
-    return replace_table(last_mile.driver_productivity_to_date(spark, source_dir, day), table)
+    return replace_table(last_mile.driver_productivity_to_date(spark, source_dir, day), table, ["status_date"])
+
+
+def run_productivity_rerun(spark: SparkSession, source_dir: str, table: str, start, end) -> DataFrame:
+    """Recompute driver productivity for ``[start, end]`` and merge it into ``table``.
+
+    Exactly the days of the range are replaced (also days with no new rows);
+    all other days stay as they are, and repeating the run changes nothing.
+    """
+    start, end = as_date(start), as_date(end)
+    rerun = last_mile.driver_daily_productivity(spark, source_dir, start, end)
+    return replace_days(rerun, table, "status_date", start, end)
 
 
 def run_change_audit(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -101,7 +112,7 @@ def main(argv: list[str] | None = None) -> None:
         "job",
         choices=[
             "daily_marketplace_kpis", "driver_daily_productivity", "driver_productivity_to_date",
-            "driver_attribute_change_audit", "ingest_tracking_by_day", "split_scans",
+            "driver_attribute_change_audit", "ingest_tracking_by_day", "split_scans", "productivity_rerun",
         ],
     )
     parser.add_argument("--source", required=True, help="folder holding one Parquet table per source")
@@ -122,6 +133,8 @@ def main(argv: list[str] | None = None) -> None:
         run_change_audit(spark, args.source, args.table)
     elif args.job == "ingest_tracking_by_day":
         ingest_tracking_by_day(spark, args.source, args.table)
+    elif args.job == "productivity_rerun":
+        run_productivity_rerun(spark, args.source, args.table, args.start, args.end)
     elif args.job == "split_scans":
         split_scans(spark, args.source, args.table, args.quarantine_table, args.start, args.end)
 

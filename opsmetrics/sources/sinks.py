@@ -74,6 +74,9 @@ def replace_days(df: DataFrame, name: str, day_col: str, start: dt.date, end: dt
     if not spark.catalog.tableExists(name):
         df.write.partitionBy(day_col).mode("overwrite").saveAsTable(name)
         return spark.table(name).select(*columns)
+    partition_cols = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    if partition_cols != [day_col]:
+        raise ValueError(f"table {name} is partitioned by {partition_cols}, not by [{day_col!r}]")
     stored = [c for c in spark.table(name).columns]
     data_cols = [c for c in stored if c != day_col]
     empty = spark.createDataFrame([], spark.table(name).select(*data_cols).schema)

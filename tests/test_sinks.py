@@ -75,3 +75,15 @@ def test_write_if_absent_on_second_run(spark, sf0001):
 def test_replace_result_table(spark, sf0001):
     out = jobs.replace_result_table(spark, sf0001, table="t_kpis")
     assert out.columns[0] == "biz_date" and out.count() > 0
+
+
+def test_productivity_rerun_replaces_only_its_days(spark, sf001):
+    table = "t_productivity_rerun"
+    jobs.run_driver_daily_productivity(spark, sf001, table, "2024-10-01", "2024-10-10")
+    jobs.main(["productivity_rerun", "--source", sf001, "--table", table, "--start", "2024-10-08", "--end", "2024-10-15"])
+    kept = last_mile.driver_daily_productivity(spark, sf001, "2024-10-01", "2024-10-10").filter(F.col("status_date") < dt.date(2024, 10, 8))
+    rerun = last_mile.driver_daily_productivity(spark, sf001, "2024-10-08", "2024-10-15")
+    once = normalize(spark.table(table).select(*rerun.columns).collect())
+    jobs.run_productivity_rerun(spark, sf001, table, "2024-10-08", "2024-10-15")
+    assert normalize(spark.table(table).select(*rerun.columns).collect()) == once
+    assert once == normalize(kept.unionByName(rerun).collect())
