@@ -37,6 +37,7 @@ from opsmetrics.operators.aggregates import count_distinct_by, count_distinct_wh
 from opsmetrics.operators.history import validity_intervals
 from opsmetrics.operators.joins import broadcast_if_small
 from opsmetrics.rules import DEFAULT_END, DEFAULT_RULES, DEFAULT_START, Rules, as_date
+from opsmetrics.sources.sinks import checkpoint_dir
 from opsmetrics.sources.tables import LastMileSources
 
 # Dimension columns of the productivity report, in output order.
@@ -381,7 +382,19 @@ class LastMileRun:
     def handover_counts(self) -> DataFrame:
         return handover_counts_of(self.first_handovers(), self.scanned_driver_ids(), self.src, self.rules)
 
+    def materialize_enriched(self) -> None:
+        """Compute the enriched scans once into the shared checkpoint folder.
+
+        The productivity report reads them twice (its rows, and the drivers seen
+        for handover credit); Spark would otherwise run the scan-to-parcel join
+        twice. The checkpoint also cuts the lineage, so a lost executor recomputes
+        from the written rows, not from the scan log.
+        """
+        checkpoint_dir(self.src.tracking.sparkSession)
+        self._enriched_rows = self.enriched_rows().checkpoint()
+
     def productivity(self) -> DataFrame:
+        self.materialize_enriched()
         return productivity(self.enriched_rows(), self.handover_counts(), self.rules)
 
 
