@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from opsmetrics.operators.graph import min_label_components
 from opsmetrics.operators.history import change_flag, ever_flags, previous_values
 from opsmetrics.operators.quality import duplicate_groups, flag_duplicates
+from opsmetrics.sources.sinks import checkpoint_dir
 from opsmetrics.sources.tables import read_table
 
 # Audited attributes and the name of each one's change flag, in output order.
@@ -71,8 +72,15 @@ def audit_changes(
 
 
 def driver_attribute_change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Change audit over the whole daily driver roster."""
-    return audit_changes(read_table(spark, source_dir, "driver_days"))
+    """Change audit over the whole daily driver roster.
+
+    The flagged rows feed both the output and the per-name ever-changed flags,
+    so they are checkpointed once to the shared checkpoint folder instead of
+    running the previous-value windows twice.
+    """
+    checkpoint_dir(spark)
+    rows = change_rows(read_table(spark, source_dir, "driver_days")).checkpoint()
+    return ever_flags(rows, "driver_name", AUDIT_FLAGS)
 
 
 def drivers_ever_changed_agency(spark: SparkSession, source_dir: str) -> DataFrame:
