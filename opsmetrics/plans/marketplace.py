@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from opsmetrics.functions.columns import WHOLE_NUMBER, epoch_seconds, utc_date_of_epoch
 from opsmetrics.operators.aggregates import approx_count_distinct_by, count_distinct_by
 from opsmetrics.rules import DEFAULT_MIN_YEAR, DEFAULT_RUN_DATE, as_date
+from opsmetrics.sources.sinks import checkpoint_dir
 from opsmetrics.sources.tables import MarketplaceSources
 
 KPI_COLUMNS = ("biz_date", "daily_new_buyer", "daily_buyer", "daily_seller", "daily_new_user", "a1_user_count")
@@ -138,7 +139,10 @@ def marketplace_kpis(src: MarketplaceSources, run_date=None, min_year: int = DEF
     New-user and active-user counts are NULL (not 0) on days without such rows.
     """
     day = as_date(run_date)
-    eligible = eligible_users_of(src.user_snapshots, day)
+    # Read by four branches; written once to the shared checkpoint folder rather than re-deduplicating the
+    # snapshot day in each.
+    checkpoint_dir(src.user_snapshots.sparkSession)
+    eligible = eligible_users_of(src.user_snapshots, day).checkpoint()
     first_orders = first_order_times_of(src.order_items, src.digital_orders)
     sales = unified_sales(src.market_sales, src.digital_sales)
     bs = daily_buyers_sellers_of(sales, first_orders, eligible, min_year)
