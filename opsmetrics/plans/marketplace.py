@@ -133,17 +133,22 @@ def daily_active_users_of(daily_active: DataFrame, eligible: DataFrame) -> DataF
     return rows.groupBy("biz_date").agg(F.count_distinct("user_id").alias("a1_user_count"))
 
 
-def marketplace_kpis(src: MarketplaceSources, run_date=None, min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
+def marketplace_kpis(
+    src: MarketplaceSources, run_date=None, min_year: int = DEFAULT_MIN_YEAR, first_orders: DataFrame | None = None
+) -> DataFrame:
     """One row per sales day with an eligible sale: the five daily KPIs.
 
     New-user and active-user counts are NULL (not 0) on days without such rows.
+    ``first_orders`` may pass in first order times already computed (they do not
+    depend on the run date).
     """
     day = as_date(run_date)
     # Read by four branches; written once to the shared checkpoint folder rather than re-deduplicating the
     # snapshot day in each.
     checkpoint_dir(src.user_snapshots.sparkSession)
     eligible = eligible_users_of(src.user_snapshots, day).checkpoint()
-    first_orders = first_order_times_of(src.order_items, src.digital_orders)
+    if first_orders is None:
+        first_orders = first_order_times_of(src.order_items, src.digital_orders)
     sales = unified_sales(src.market_sales, src.digital_sales)
     bs = daily_buyers_sellers_of(sales, first_orders, eligible, min_year)
     new_users = daily_new_users_of(src.user_snapshots, eligible, day).filter(F.col("biz_date").isNotNull())
@@ -249,7 +254,13 @@ def kpi_restatement_diff(
 ) -> DataFrame:
     """Days whose KPIs changed between the runs of two consecutive run dates."""
     src = MarketplaceSources.load(spark, source_dir)
-    return restatement_diff(marketplace_kpis(src, as_date(before_run)), marketplace_kpis(src, as_date(after_run)))
+    # Both runs use the same first order times (all history, independent of the run date): computed once.
+    checkpoint_dir(spark)
+    first_orders = first_order_times_of(src.order_items, src.digital_orders).checkpoint()
+    return restatement_diff(
+        marketplace_kpis(src, as_date(before_run), first_orders=first_orders),
+        marketplace_kpis(src, as_date(after_run), first_orders=first_orders),
+    )
 
 
 def approx_daily_buyers_sellers(spark: SparkSession, source_dir: str, run_date=None, min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
