@@ -4,7 +4,9 @@
 Spark expand every row once per distinct expression. Here the rows are first
 reduced to one row per (group, item) holding a 0/1 flag per condition, then the
 flags are summed per group: two hash aggregations, both combined map-side, and
-no row expansion. The counts equal the distinct counts exactly.
+no expansion per condition. Several distinct items (say drivers and parcels)
+expand each row once per item only, so the input is still read once. The counts
+equal the distinct counts exactly.
 """
 
 from __future__ import annotations
@@ -14,8 +16,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opsmetrics.operators.keys import null_safe_key
-
 
 def count_distinct_where(
     df: DataFrame, keys: Sequence[str], item: str, conditions: Mapping[str, Column | None]
@@ -36,23 +36,36 @@ def count_distinct_where(
 def count_distinct_by(
     df: DataFrame, keys: Sequence[str], specs: Mapping[str, tuple[str, Column | None]]
 ) -> DataFrame:
-    """Distinct counts of several items per group.
+    """Distinct counts of several items per group, in one pass over ``df``.
 
-    ``specs`` maps an output name to (item column, condition or None). Counts of
-    one item share one reduction; the per-item results (one row per group each)
-    are joined on the group keys, NULL keys matching NULL keys.
+    ``specs`` maps an output name to (item column, condition or None). With one
+    item this is :func:`count_distinct_where`. With several, every row becomes
+    one entry per item holding that item's value and its conditions' 0/1 flags,
+    so the input is read once and no per-item results need joining; the entries
+    are then reduced per (group, item, value) and summed per group, both
+    aggregations combined map-side. NULL keys form one group.
     """
     by_item: dict[str, dict[str, Column | None]] = {}
     for name, (item, cond) in specs.items():
         by_item.setdefault(item, {})[name] = cond
-    parts = [count_distinct_where(df, keys, item, conds) for item, conds in by_item.items()]
-    out = parts[0]
-    if len(parts) > 1:
-        out = out.withColumn("_k", null_safe_key(*keys))
-        for part in parts[1:]:
-            out = out.join(part.withColumn("_k", null_safe_key(*keys)).drop(*keys), "_k", "inner")
-        out = out.drop("_k")
-    return out.select(*keys, *specs.keys())
+    if len(by_item) == 1:
+        ((item, conds),) = by_item.items()
+        return count_distinct_where(df, keys, item, conds).select(*keys, *specs.keys())
+
+    items = list(by_item)
+    entries = []
+    for i, item in enumerate(items):
+        fields = [F.lit(i).alias("_item")]
+        fields += [(F.col(other) if other == item else F.lit(None).cast(df.schema[other].dataType)).alias(f"_v{j}")
+                   for j, other in enumerate(items)]
+        for name, (spec_item, cond) in specs.items():
+            hit = F.col(item).isNotNull() & (F.lit(True) if cond is None else cond)
+            fields.append((F.when(hit, 1).otherwise(0) if spec_item == item else F.lit(0)).alias(name))
+        entries.append(F.struct(*fields))
+    exploded = df.select(*keys, F.explode(F.array(*entries)).alias("_e")).select(*keys, "_e.*")
+    values = ["_item", *[f"_v{j}" for j in range(len(items))]]
+    per_value = exploded.groupBy(*keys, *values).agg(*[F.max(name).alias(name) for name in specs])
+    return per_value.groupBy(*keys).agg(*[F.sum(name).cast("long").alias(name) for name in specs]).select(*keys, *specs.keys())
 
 
 def approx_count_distinct_by(
