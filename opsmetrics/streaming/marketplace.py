@@ -1,7 +1,10 @@
 """Marketplace KPI streams: daily active users and daily buyers, new buyers and sellers.
 
 Activity and sale lines stream in; eligibility (yesterday's snapshot of the run
-date) and first order times are static. Distinct counts are kept exactly with
+date) and first order times are static. A stream-static join runs the static
+side's plan again in every micro-batch, so both are checkpointed once per run
+before the stream starts: a batch reads them instead of re-aggregating the
+whole order history. Distinct counts are kept exactly with
 Spark's streaming deduplication of (day, kind, id) followed by a streaming count
 per day in update mode; each batch's changed days are published to a batch log
 and the newest version of each day is the result.
@@ -21,6 +24,7 @@ from opsmetrics.plans.marketplace import (
     unified_sales,
 )
 from opsmetrics.rules import DEFAULT_MIN_YEAR, DEFAULT_RUN_DATE, as_date
+from opsmetrics.sources.sinks import checkpoint_dir
 from opsmetrics.sources.tables import read_table
 from opsmetrics.streaming.runner import BatchLog, latest_per_key, run_updates, stream_root, stream_table
 
@@ -31,16 +35,20 @@ ACTIVE_SCHEMA = "biz_date DATE, a1_user_count BIGINT"
 BUYERS_SCHEMA = "biz_date DATE, daily_new_buyer BIGINT, daily_buyer BIGINT, daily_seller BIGINT"
 
 
+def _eligible_once(spark: SparkSession, source_dir: str, run_date) -> DataFrame:
+    """Eligible users of the run date, computed once into the shared checkpoint folder."""
+    checkpoint_dir(spark)
+    snapshots = read_table(spark, source_dir, "user_snapshots")
+    return eligible_users_of(snapshots, as_date(run_date, DEFAULT_RUN_DATE)).checkpoint()
+
+
 def daily_active_users(
     spark: SparkSession, source_dir: str, run_date=None, root: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Distinct eligible active users per day; repeated activity rows never add to a count."""
     root = root or stream_root(spark, "daily_active_users", source_dir)
-    eligible = broadcast_if_small(
-        eligible_users_of(read_table(spark, source_dir, "user_snapshots"), as_date(run_date, DEFAULT_RUN_DATE)),
-        BROADCAST_USERS,
-    )
+    eligible = broadcast_if_small(_eligible_once(spark, source_dir, run_date), BROADCAST_USERS)
     activity = stream_table(spark, source_dir, "daily_active", max_files_per_trigger)
     counts = (
         activity.filter(F.col("biz_date").isNotNull())
@@ -61,11 +69,11 @@ def daily_buyers_sellers(
 ) -> DataFrame:
     """Daily distinct new buyers, buyers and sellers from the marketplace and digital sale streams."""
     root = root or stream_root(spark, "daily_buyers_sellers", source_dir)
-    eligible = broadcast_if_small(
-        eligible_users_of(read_table(spark, source_dir, "user_snapshots"), as_date(run_date, DEFAULT_RUN_DATE)),
-        BROADCAST_USERS,
-    )
-    first_orders = first_order_times_of(read_table(spark, source_dir, "order_items"), read_table(spark, source_dir, "digital_orders"))
+    eligible = broadcast_if_small(_eligible_once(spark, source_dir, run_date), BROADCAST_USERS)
+    checkpoint_dir(spark)
+    first_orders = first_order_times_of(
+        read_table(spark, source_dir, "order_items"), read_table(spark, source_dir, "digital_orders")
+    ).checkpoint()
     sales = unified_sales(
         stream_table(spark, source_dir, "market_sales", max_files_per_trigger),
         stream_table(spark, source_dir, "digital_sales", max_files_per_trigger),
