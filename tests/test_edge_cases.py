@@ -5,8 +5,6 @@ All rows in these cases are made up for the tests.
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from opsmetrics.plans import last_mile, marketplace
 from opsmetrics.sources.schemas import schema_of
 from opsmetrics.sources.tables import LastMileSources, MarketplaceSources
