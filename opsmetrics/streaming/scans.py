@@ -24,6 +24,7 @@ report over the whole log.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +40,13 @@ from opsmetrics.plans.last_mile import (
     in_window,
     productivity,
     scan_candidates,
+    standard_shipments,
     station_counts,
     with_resolved_driver,
 )
 from opsmetrics.rules import DEFAULT_END, DEFAULT_RULES, DEFAULT_START, Rules, as_date
 from opsmetrics.sources.schemas import schema_of
+from opsmetrics.sources.sinks import checkpoint_dir
 from opsmetrics.sources.tables import LastMileSources
 from opsmetrics.streaming.runner import (
     BatchLog,
@@ -66,6 +69,20 @@ DRIVER_SCHEMA = "driver_id BIGINT"
 DAY_SCHEMA = "status_date DATE"
 
 
+def _lookups(spark: SparkSession, source_dir: str, rules: Rules) -> LastMileSources:
+    """Static lookups of the scan streams, with the parcel master prepared once per run.
+
+    A stream-static join reads its static side again in every micro-batch. The
+    parcel master is the one large lookup, so its standard-channel rows are
+    checkpointed once, hash-partitioned by shipment id: a batch then reads that
+    copy, and its join on shipment id shuffles only the batch's scans.
+    """
+    src = LastMileSources.load(spark, source_dir)
+    checkpoint_dir(spark)
+    ships = standard_shipments(src.shipments, rules).repartition("shipment_id").checkpoint()
+    return replace(src, shipments=ships)
+
+
 def _window(start, end) -> tuple[dt.date, dt.date]:
     return as_date(start, DEFAULT_START), as_date(end, DEFAULT_END)
 
@@ -174,7 +191,7 @@ def station_daily_deliveries(
     """Per-station daily drivers and distinct parcels, updated for the (day, station) keys each batch touches."""
     start, end = _window(start, end)
     root = root or stream_root(spark, "station_daily_deliveries", source_dir)
-    src = LastMileSources.load(spark, source_dir)
+    src = _lookups(spark, source_dir, rules)
     admission = ScanAdmission(spark, root, start, end, rules)
     sink = BatchLog(spark, f"{root}/sink", STATION_SCHEMA)
     sink.ensure()
@@ -211,7 +228,7 @@ def driver_productivity(
     """
     start, end = _window(start, end)
     root = root or stream_root(spark, "driver_productivity", source_dir)
-    src = LastMileSources.load(spark, source_dir)
+    src = _lookups(spark, source_dir, rules)
     admission = ScanAdmission(spark, root, start, end, rules)
     handovers = BatchLog(spark, f"{root}/handovers", HANDOVER_ROW_SCHEMA, ["biz_date"])
     scanned = BatchLog(spark, f"{root}/scanned", DRIVER_SCHEMA)
