@@ -139,3 +139,11 @@ def test_late_tag_admits_earlier_scans(spark, late_first):
     root = tempfile.mkdtemp(prefix="stream-root-")
     got = stream_scans.resolved_scans(spark, folder, root=root, max_files_per_trigger=1)
     assert sorted(r.shipment_id for r in got.collect()) == [1, 2, 3]
+
+
+def test_stream_command_line_writes_the_result_table(spark, sf0001):
+    from opsmetrics.streaming.__main__ import main
+
+    root = tempfile.mkdtemp(prefix="stream-root-")
+    main(["daily_active_users", "--source", sf0001, "--root", root, "--table", "t_stream_active"])
+    _same(spark.table("t_stream_active"), marketplace.daily_active_users(spark, sf0001))
