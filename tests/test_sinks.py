@@ -87,3 +87,12 @@ def test_productivity_rerun_replaces_only_its_days(spark, sf001):
     jobs.run_productivity_rerun(spark, sf001, table, "2024-10-08", "2024-10-15")
     assert normalize(spark.table(table).select(*rerun.columns).collect()) == once
     assert once == normalize(kept.unionByName(rerun).collect())
+
+
+def test_split_scans_puts_every_window_scan_in_exactly_one_table(spark, sf0001):
+    jobs.main(["split_scans", "--source", sf0001, "--table", "t_clean_scans", "--quarantine-table", "t_bad_scans"])
+    clean, bad = spark.table("t_clean_scans"), spark.table("t_bad_scans")
+    window = last_mile.in_window(read_table(spark, sf0001, "tracking"), "biz_date", dt.date(2024, 10, 1), dt.date(2024, 10, 15))
+    assert bad.filter(F.col("reason").isNull()).count() == 0
+    together = clean.unionByName(bad.drop("reason"))
+    assert normalize(together.select(*window.columns).collect()) == normalize(window.collect())
