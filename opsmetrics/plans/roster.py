@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsmetrics.operators.graph import min_label_components
+from opsmetrics.operators.graph import shared_value_components
 from opsmetrics.operators.history import change_flag, ever_flags, previous_values
 from opsmetrics.operators.quality import duplicate_groups, flag_duplicates
 from opsmetrics.sources.sinks import checkpoint_dir
@@ -126,7 +126,7 @@ def identity_clusters(roster: DataFrame, id_col: str = "driver_id", name_col: st
     its connected component and the component's number of ids."""
     nodes = roster.filter(F.col(id_col).isNotNull()).select(id_col)
     edges = roster.filter(F.col(id_col).isNotNull() & F.col(name_col).isNotNull()).select(id_col, name_col)
-    labels = min_label_components(nodes, edges, id_col, name_col)
+    labels = shared_value_components(nodes, edges, id_col, name_col)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         id_col, F.col("label").alias("cluster_id"), F.col("cluster_size").cast("long")
