@@ -27,3 +27,17 @@ def in_tiles(members: DataFrame, keys: list[str], member: str, weight: str, limi
         members.join(large, keys, "left").withColumn("_own", own)
         .withColumn("_pair", F.explode(pairs)).select(*members.columns, "_pair.*")
     )
+
+
+def beside_smallest(members: DataFrame, limit: int) -> DataFrame:
+    """Place each node in one block: that of the smallest node with which it shares a shingle.
+
+    ``members``: shingle, node, n_shingles. A block over ``limit`` is split, and each part gets the smallest
+    node too, so parts full of its copies still come together. Returns (node, block, tile, other).
+    """
+    smallest = members.groupBy("shingle").agg(F.min("node").alias("block"))
+    own = members.join(smallest, "shingle").groupBy("node").agg(F.min("block").alias("block"), F.max("n_shingles").alias("_w"))
+    parts = own.groupBy("block").agg(F.ceil(F.sum("_w") / limit).cast("int").alias("_parts"))
+    placed = own.join(parts, "block").select("node", "block", F.pmod(F.xxhash64("node"), "_parts").cast("int").alias("tile"))
+    heads = parts.select(F.col("block").alias("node"), "block", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("tile"))
+    return placed.union(heads).distinct().withColumn("other", F.lit(0))

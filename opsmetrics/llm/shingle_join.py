@@ -2,8 +2,9 @@
 
 1. All shingles are ordered globally, rare ones first; how often one occurs is read from a table of
    counters of fixed size that is filled from all documents.
-2. Two sets as similar as asked share one of their first few shingles. Sets that meet there go to the
-   block of the smallest set that has that shingle, whole and once for each such block.
+2. Two sets as similar as asked share one of their first few shingles. Each set first goes to the block
+   of one set that it meets so. Where sets that meet are still apart, all of them go to the block of the
+   smallest one, whole.
 3. In a block the sets are stored in a trie. One walk over the trie counts the overlap of each path
    with all sets of the block, shared beginnings once; a subtree is left when the lengths that remain
    can't reach the overlap asked for.
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsmetrics.llm.blocks import in_tiles
+from opsmetrics.llm.blocks import beside_smallest, in_tiles
 from opsmetrics.llm.words import mix, shingle_sets
 from opsmetrics.operators.graph import connected_components
 from opsmetrics.sources.sinks import stored
@@ -29,7 +30,7 @@ from opsmetrics.sources.sinks import stored
 SKETCH_BITS = 20
 _CHUNK = 1 << 12
 #: Shingles that a task of the last step takes at once, about; larger blocks are split into pairs of tiles.
-TILE_SHINGLES = 1 << 18
+TILE_SHINGLES = 1 << 20
 
 
 def _frequency_levels(texts: DataFrame, width: int) -> np.ndarray:
@@ -155,10 +156,9 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     classes = stored(usable.groupBy("digest", "n_shingles").agg(F.min("id").alias("node")))
     # A set is named by its digest until few are left; copies of one set never make a block.
     entries = usable.select("digest", "n_shingles", F.explode("first").alias("shingle"))
-    meeting = entries.groupBy("shingle").agg(F.min("digest").alias("block"), F.max("digest").alias("_last")).filter("block < _last").drop("_last")
-    members = entries.join(meeting, "shingle").select("digest", "n_shingles", "block").distinct()
-    wanted = in_tiles(members, ["block"], "digest", "n_shingles", TILE_SHINGLES).join(classes, ["digest", "n_shingles"])
-    wanted = wanted.groupBy("node", "digest").agg(F.collect_list(F.struct("block", "tile", "other")).alias("places"))
+    meeting = entries.groupBy("shingle").agg(F.min("digest").alias("_low"), F.max("digest").alias("_high")).filter("_low < _high")
+    members = stored(entries.join(meeting, "shingle").select("shingle", "digest", "n_shingles").distinct().join(classes, ["digest", "n_shingles"]))
+    wanted = members.select("node", "digest").distinct()
 
     def sets(batches):
         for batch in batches:
@@ -166,8 +166,11 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             same = [int(mix(x + np.uint64(len(x))).sum(dtype=np.uint64).view(np.int64)) == y for x, y in zip(found, batch.column(2).to_pylist())]
             for i in np.flatnonzero(same):  # a repeated id may have brought another text
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(i, 1), pa.array([found[i].view(np.int64)], pa.list_(pa.int64())), batch.column(3).slice(i, 1)],
-                    ["node", "shingles", "places"])
+                    [batch.column(0).slice(i, 1), pa.array([found[i].view(np.int64)], pa.list_(pa.int64()))], ["node", "shingles"])
+
+    whole = stored(
+        texts.join(wanted, F.col("id") == F.col("node")).select("node", "text", "digest")
+        .mapInArrow(sets, "node long, shingles array<long>").dropDuplicates(["node"]))
 
     def links(table: pa.Table) -> pa.Table:
         column = table.column("shingles").combine_chunks()
@@ -176,15 +179,22 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         pairs = list(trie_links([values[a:b] for a, b in zip(ends[:-1], ends[1:])], np.diff(ends), percent))
         return pa.table({"a": pa.array([nodes[i] for i, _ in pairs], pa.int64()), "b": pa.array([nodes[j] for _, j in pairs], pa.int64())})
 
-    whole = (
-        texts.join(wanted, F.col("id") == F.col("node")).select("node", "text", "digest", "places")
-        .mapInArrow(sets, "node long, shingles array<long>, places array<struct<block:long,tile:int,other:int>>")
-        .select("node", "shingles", F.explode("places").alias("place")).select("node", "shingles", "place.*")
-    )
-    found = whole.groupBy("block", "tile", "other").applyInArrow(links, "a long, b long")
+    def linked(places: DataFrame) -> DataFrame:
+        return places.join(whole, "node").groupBy("block", "tile", "other").applyInArrow(links, "a long, b long")
+
+    # First each set goes to one block only. That links most copies, at little cost.
+    near = beside_smallest(members, TILE_SHINGLES)
     # Rows of one id belong together even where their texts differ.
     repeated = usable.join(classes, ["digest", "n_shingles"]).filter("id <> node").select("id", "node")
-    components = connected_components(found.union(repeated))
+    joined = stored(linked(near).union(repeated))
+    labels = connected_components(joined).withColumnRenamed("node", "_node")
+    # Then every two sets that may still link two groups meet.
+    open_ = members.join(labels, F.col("node") == F.col("_node"), "left").withColumn("label", F.coalesce("label", "node"))
+    open_ = stored(open_.select("shingle", "node", "n_shingles", "label"))
+    blocks = open_.groupBy("shingle").agg(F.min("node").alias("block"), F.min("label").alias("_low"), F.max("label").alias("_high")).filter("_low < _high")
+    places = open_.join(blocks, "shingle").select("node", "n_shingles", "block").distinct()
+    rest = linked(in_tiles(places, ["block"], "node", "n_shingles", TILE_SHINGLES).select("node", "block", "tile", "other"))
+    components = connected_components(joined.union(rest))
     return (
         scanned.join(components, F.col("id") == F.col("node"), "left")
         .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("label", "id").alias("component_id"))
