@@ -9,23 +9,22 @@ from pyspark.sql import functions as F
 def in_tiles(members: DataFrame, keys: list[str], member: str, weight: str, limit: int) -> DataFrame:
     """Add ``tile`` and ``other`` so that each (keys, tile, other) has about twice ``limit`` of weight at most.
 
-    A block within the limit is (0, 0). A larger one is dealt into tiles by its members' hashes, and each
-    member goes to every pair with its tile, so any two members of a block meet at least once.
+    A block within the limit is (0, 0). A larger one is dealt into tiles by its members' hashes; each tile is
+    a task with itself and one with every other tile. ``own_tile`` tells a member's own one: two members of a
+    block meet once, if pairs within a tile are left to the task of that tile alone.
     """
     large = (
         members.groupBy(*keys).agg(F.sum(weight).alias("_w")).filter(F.col("_w") > limit)
         .select(*keys, F.ceil(F.col("_w") / limit).cast("int").alias("_tiles"))
     )
     own = F.pmod(F.xxhash64(member), F.col("_tiles")).cast("int")
-    pairs = F.when(F.col("_tiles").isNull(), F.array(F.struct(F.lit(0).alias("tile"), F.lit(0).alias("other")))).otherwise(
-        F.transform(
-            F.filter(F.sequence(F.lit(0), F.coalesce("_tiles", F.lit(1)) - 1), lambda t: t != F.col("_own")),
-            lambda t: F.struct(F.least(t, F.col("_own")).alias("tile"), F.greatest(t, F.col("_own")).alias("other")),
-        )
+    pairs = F.transform(
+        F.sequence(F.lit(0), F.col("_tiles") - 1),
+        lambda t: F.struct(F.least(t, F.col("own_tile")).alias("tile"), F.greatest(t, F.col("own_tile")).alias("other")),
     )
     return (
-        members.join(large, keys, "left").withColumn("_own", own)
-        .withColumn("_pair", F.explode(pairs)).select(*members.columns, "_pair.*")
+        members.join(large, keys, "left").withColumn("_tiles", F.coalesce("_tiles", F.lit(1))).withColumn("own_tile", own)
+        .withColumn("_pair", F.explode(pairs)).select(*members.columns, "own_tile", "_pair.*")
     )
 
 
