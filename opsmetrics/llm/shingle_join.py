@@ -29,6 +29,8 @@ from opsmetrics.sources.sinks import stored
 #: The table of counters has 2**SKETCH_BITS entries: 1 MB as sent to the tasks.
 SKETCH_BITS = 20
 _CHUNK = 1 << 12
+#: First shingles that two similar sets must share; asking for more keeps chance meetings out.
+SHARED = 8
 #: Shingles that a task of the last step takes at once, about; larger blocks are split into pairs of tiles.
 TILE_SHINGLES = 1 << 20
 
@@ -74,7 +76,7 @@ def _first_shingles(texts: DataFrame, width: int, percent: int, levels: np.ndarr
                 level = sent.value[(found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)].astype(np.uint64)
                 order = (level << np.uint64(56)) | (mix(found) >> np.uint64(8))
                 n = len(found)
-                keep = n - -(-percent * n // 100) + 1 if n else 0
+                keep = n - -(-percent * n // 100) + SHARED
                 first.append((np.partition(order, keep - 1)[:keep] if keep < n else order).view(np.int64))
                 sizes.append(n)
                 digests.append(int(mix(found + np.uint64(n)).sum(dtype=np.uint64).view(np.int64)))
@@ -87,6 +89,26 @@ def _first_shingles(texts: DataFrame, width: int, percent: int, levels: np.ndarr
     return texts.mapInArrow(scan, "id long, n_shingles long, digest long, first array<long>")
 
 
+def _may_link(sets: DataFrame, percent: int) -> DataFrame:
+    """(digest, n_shingles, shingle) of the sets that may link with another, by their first shingles.
+
+    Similar sets have similar sizes, so they are in the same band of sizes or in adjacent ones, and share
+    ``SHARED`` of their first shingles, or all they need to if that is less.
+    """
+    # Dealt once for both uses below.
+    entries = sets.select("digest", "n_shingles", F.explode("first").alias("shingle")).repartition("shingle")
+    meeting = entries.groupBy("shingle").agg(
+        F.min("digest").alias("_low"), F.max("digest").alias("_high"), F.max("n_shingles").alias("_n")
+    ).filter("_low < _high AND _n > 0").select("shingle")
+    band = F.floor(F.log("n_shingles") / F.log(F.lit(100.001 / percent)))
+    banded = stored(entries.join(meeting, "shingle").distinct().withColumn("band", F.explode(F.array(band, band + 1))))
+    together = banded.groupBy("shingle", "band").agg(F.min("digest").alias("_low"), F.max("digest").alias("_high")).filter("_low < _high")
+    met = stored(banded.join(together.select("shingle", "band"), ["shingle", "band"]))
+    enough = met.groupBy("digest", "n_shingles", "band").agg(F.count("*").alias("_n")).filter(
+        F.col("_n") >= F.least(F.lit(SHARED), F.ceil(F.col("n_shingles") * percent / 100)))
+    return met.join(enough.select("digest", "n_shingles", "band"), ["digest", "n_shingles", "band"]).select("digest", "n_shingles", "shingle").distinct()
+
+
 def trie_links(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Links (a, b) between the sets of one block that connect exactly what all its links connect.
 
@@ -154,11 +176,10 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     scanned = stored(_first_shingles(texts, width, percent, levels))
     usable = scanned.filter(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
     classes = stored(usable.groupBy("digest", "n_shingles").agg(F.min("id").alias("node")))
-    # A set is named by its digest until few are left; copies of one set never make a block.
-    entries = usable.select("digest", "n_shingles", F.explode("first").alias("shingle"))
-    meeting = entries.groupBy("shingle").agg(F.min("digest").alias("_low"), F.max("digest").alias("_high")).filter("_low < _high")
-    members = stored(entries.join(meeting, "shingle").select("shingle", "digest", "n_shingles").distinct().join(classes, ["digest", "n_shingles"]))
-    wanted = members.select("node", "digest").distinct()
+    members = stored(_may_link(usable, percent).join(classes, ["digest", "n_shingles"]))
+    # First each set goes to one block only. That links most copies, at little cost.
+    near = beside_smallest(members, TILE_SHINGLES).join(members.select("node", "digest").distinct(), "node")
+    near = near.groupBy("node", "digest").agg(F.collect_list(F.struct("block", "tile", "other")).alias("places"))
 
     def sets(batches):
         for batch in batches:
@@ -166,11 +187,12 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             same = [int(mix(x + np.uint64(len(x))).sum(dtype=np.uint64).view(np.int64)) == y for x, y in zip(found, batch.column(2).to_pylist())]
             for i in np.flatnonzero(same):  # a repeated id may have brought another text
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(i, 1), pa.array([found[i].view(np.int64)], pa.list_(pa.int64()))], ["node", "shingles"])
+                    [batch.column(0).slice(i, 1), pa.array([found[i].view(np.int64)], pa.list_(pa.int64())), batch.column(3).slice(i, 1)],
+                    ["node", "shingles", "places"])
 
     whole = stored(
-        texts.join(wanted, F.col("id") == F.col("node")).select("node", "text", "digest")
-        .mapInArrow(sets, "node long, shingles array<long>").dropDuplicates(["node"]))
+        texts.join(near, F.col("id") == F.col("node")).select("node", "text", "digest", "places")
+        .mapInArrow(sets, "node long, shingles array<long>, places array<struct<block:long,tile:int,other:int>>"))
 
     def links(table: pa.Table) -> pa.Table:
         column = table.column("shingles").combine_chunks()
@@ -179,21 +201,19 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         pairs = list(trie_links([values[a:b] for a, b in zip(ends[:-1], ends[1:])], np.diff(ends), percent))
         return pa.table({"a": pa.array([nodes[i] for i, _ in pairs], pa.int64()), "b": pa.array([nodes[j] for _, j in pairs], pa.int64())})
 
-    def linked(places: DataFrame) -> DataFrame:
-        return places.join(whole, "node").groupBy("block", "tile", "other").applyInArrow(links, "a long, b long")
+    def linked(placed: DataFrame) -> DataFrame:
+        return placed.select("node", "shingles", "block", "tile", "other").groupBy("block", "tile", "other").applyInArrow(links, "a long, b long")
 
-    # First each set goes to one block only. That links most copies, at little cost.
-    near = beside_smallest(members, TILE_SHINGLES)
     # Rows of one id belong together even where their texts differ.
     repeated = usable.join(classes, ["digest", "n_shingles"]).filter("id <> node").select("id", "node")
-    joined = stored(linked(near).union(repeated))
+    joined = stored(linked(whole.select("node", "shingles", F.inline("places"))).union(repeated))
     labels = connected_components(joined).withColumnRenamed("node", "_node")
     # Then every two sets that may still link two groups meet.
     open_ = members.join(labels, F.col("node") == F.col("_node"), "left").withColumn("label", F.coalesce("label", "node"))
     open_ = stored(open_.select("shingle", "node", "n_shingles", "label"))
     blocks = open_.groupBy("shingle").agg(F.min("node").alias("block"), F.min("label").alias("_low"), F.max("label").alias("_high")).filter("_low < _high")
     places = open_.join(blocks, "shingle").select("node", "n_shingles", "block").distinct()
-    rest = linked(in_tiles(places, ["block"], "node", "n_shingles", TILE_SHINGLES).select("node", "block", "tile", "other"))
+    rest = linked(in_tiles(places, ["block"], "node", "n_shingles", TILE_SHINGLES).join(whole, "node"))
     components = connected_components(joined.union(rest))
     return (
         scanned.join(components, F.col("id") == F.col("node"), "left")
