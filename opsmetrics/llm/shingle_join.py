@@ -211,7 +211,7 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Then every two sets that may still link two groups meet.
     open_ = members.join(labels, F.col("node") == F.col("_node"), "left").withColumn("label", F.coalesce("label", "node"))
     open_ = stored(open_.select("shingle", "node", "n_shingles", "label"))
-    blocks = open_.groupBy("shingle").agg(F.min("node").alias("block"), F.min("label").alias("_low"), F.max("label").alias("_high")).filter("_low < _high")
+    blocks = open_.groupBy("shingle").agg(F.min("label").alias("block"), F.max("label").alias("_last")).filter("block < _last")
     places = open_.join(blocks, "shingle").select("node", "n_shingles", "block").distinct()
     rest = linked(in_tiles(places, ["block"], "node", "n_shingles", TILE_SHINGLES).join(whole, "node"))
     components = connected_components(joined.union(rest))
