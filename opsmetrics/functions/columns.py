@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from opsmetrics.rules import INDEPENDENT_CONTRACTOR, SUBCONTRACTOR, VEHICLE_LABELS
 
 # A whole number in text form: optional sign, digits only.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 
 # White space as the report understands it: space, tab, newline, vertical tab,
 # form feed and carriage return.
@@ -63,7 +63,9 @@ def json_int(payload: Column | str, key: str) -> Column:
     as 123.
     """
     p = _col(payload)
-    is_object = F.json_object_keys(p).isNotNull()
+    # Spark's parser stops at the end of the first value; as the only item of an array, text after it is an error.
+    alone = F.json_array_length(F.concat(F.lit("["), p, F.lit("]"))) == 1
+    is_object = F.json_object_keys(p).isNotNull() & alone & F.endswith(F.rtrim(p, F.lit(" \t\r\n")), F.lit("}"))
     return F.when(is_object, parse_int32(F.get_json_object(p, f"$.{key}")))
 
 

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what the queries return.
 
-Each constant reads the source tables as views of the same names and uses the
+Reports without an entry have hand-derived cases in the tests instead. Each constant reads the source tables as views of the same names and uses the
 default parameters of its query. Tests run them in DuckDB and compare the rows
 with the Spark jobs; they are a check of the jobs, not a second implementation
 that the library runs.
@@ -8,7 +8,7 @@ that the library runs.
 
 from __future__ import annotations
 
-from opsmetrics.plans.sql import last_mile, marketplace, roster, scan_quality
+from opsmetrics.plans.sql import marketplace, roster, scan_quality
 
 
 def reference_sql(name: str) -> str:
@@ -16,4 +16,4 @@ def reference_sql(name: str) -> str:
     return REFERENCE_SQL[name]
 
 
-REFERENCE_SQL: dict[str, str] = {**roster.QUERIES, **last_mile.QUERIES, **marketplace.QUERIES, **scan_quality.QUERIES}
+REFERENCE_SQL: dict[str, str] = {**roster.QUERIES, **marketplace.QUERIES, **scan_quality.QUERIES}

@@ -22,31 +22,42 @@ def _checked(name: str) -> str:
     return name
 
 
-def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Full refresh: drop the table if it exists, then create it from ``df``.
+def _create(df: DataFrame, name: str, partition_by: list[str], replace: bool) -> DataFrame:
+    """Write the rows to a folder of their own, then make the table point there.
 
-    If a run stops after the drop, the table is missing until the next run, which
-    creates it again with the same content. Returns the table read back.
+    Nothing changes for readers until all rows are written, and a folder that a stopped job left
+    behind is never in the way.
     """
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {_checked(name)}")
-    writer = df.write.mode("overwrite")
+    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name.replace('.', '/')}-{uuid.uuid4()}"
+    df.write.partitionBy(*partition_by).parquet(path)
+    if replace:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {parts} LOCATION '{path}'")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+        spark.catalog.recoverPartitions(name)
     return spark.table(name).select(*df.columns)
 
 
+def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Full refresh: compute ``df``, then put it in the place of table ``name``.
+
+    A failing computation leaves the old table as it is. The files of earlier versions stay in the
+    warehouse until its retention clears them. Returns the table read back.
+    """
+    return _create(df, _checked(name), partition_by or [], replace=True)
+
+
 def create_table_if_absent(df: DataFrame, name: str) -> DataFrame:
     """Create table ``name`` from ``df`` only when no such table exists.
 
-    An existing table is left untouched and no error is raised. Returns the table
-    read back.
+    An existing table is left untouched and no error is raised. Returns the table read back.
     """
-    spark = df.sparkSession
-    if not spark.catalog.tableExists(_checked(name)):
-        df.write.mode("ignore").saveAsTable(name)
-    return spark.table(name)
+    if df.sparkSession.catalog.tableExists(_checked(name)):
+        return df.sparkSession.table(name)
+    return _create(df, name, [], replace=False)
 
 
 def load_partitioned(df: DataFrame, name: str, partition_col: str) -> DataFrame:
@@ -58,43 +69,40 @@ def load_partitioned(df: DataFrame, name: str, partition_col: str) -> DataFrame:
     return replace_table(df, name, partition_by=[partition_col])
 
 
-def _days(start: dt.date, end: dt.date) -> list[dt.date]:
-    return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-
-
 def replace_days(df: DataFrame, name: str, day_col: str, start: dt.date, end: dt.date) -> DataFrame:
     """Merge a recomputed range of days into a table partitioned by ``day_col``.
 
-    Every day of ``[start, end]`` is replaced by the rows of ``df`` for that day,
-    also when ``df`` has none; other days stay untouched. Rerunning the merge
-    gives the same table. Rows of ``df`` outside the range are rejected.
+    Every day of ``[start, end]`` is replaced by the rows of ``df`` for that day, also when ``df`` has
+    none; other days stay untouched. The rows are computed before any day changes. Rows outside the
+    range, or without a day, raise a ValueError. Rerunning the merge gives the same table.
     """
     spark = df.sparkSession
     _checked(name)
-    columns = df.columns
+    rows = stored(df)
+    inside = F.coalesce(F.col(day_col).between(F.lit(start), F.lit(end)), F.lit(False))
+    if outside := rows.filter(~inside).count():
+        raise ValueError(f"{outside} rows for {name} are outside {start} to {end}")
     if not spark.catalog.tableExists(name):
-        df.write.partitionBy(day_col).mode("overwrite").saveAsTable(name)
-        return spark.table(name).select(*columns)
+        return _create(rows, name, [day_col], replace=False)
     partition_cols = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
     if partition_cols != [day_col]:
         raise ValueError(f"table {name} is partitioned by {partition_cols}, not by [{day_col!r}]")
-    stored = [c for c in spark.table(name).columns]
-    data_cols = [c for c in stored if c != day_col]
-    empty = spark.createDataFrame([], spark.table(name).select(*data_cols).schema)
-    view = f"_empty_{abs(hash((name, start, end)))}"
-    empty.createOrReplaceTempView(view)
-    col_list = ", ".join(f"`{c}`" for c in data_cols)
-    # Clear every day of the range, so a day the new run has no rows for is emptied too.
-    for day in _days(start, end):
+    stored_cols = spark.table(name).columns
+    filled = {r[0] for r in rows.select(day_col).distinct().collect()}  # a day each
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        rows.select(*stored_cols).write.mode("overwrite").insertInto(name)
+    finally:
+        spark.conf.set(mode, before)
+    data_cols = ", ".join(f"`{c}`" for c in stored_cols if c != day_col)
+    held = {r[0] for r in spark.table(name).filter(inside).select(day_col).distinct().collect()}
+    for day in sorted(held - filled):
         spark.sql(
-            f"INSERT OVERWRITE TABLE {name} PARTITION (`{day_col}` = DATE'{day.isoformat()}') "
-            f"SELECT {col_list} FROM {view}"
-        )
-    spark.catalog.dropTempView(view)
-    in_range = df.filter(F.col(day_col).between(F.lit(start), F.lit(end)))
-    # The range is empty now, so appending the new rows replaces exactly those days.
-    in_range.select(*stored).write.mode("append").insertInto(name)
-    return spark.table(name).select(*columns)
+            f"INSERT OVERWRITE TABLE {name} PARTITION (`{day_col}` = DATE'{day.isoformat()}') SELECT {data_cols} FROM {{none}}",
+            none=rows.filter("false"))
+    return spark.table(name).select(*df.columns)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

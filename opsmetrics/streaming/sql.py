@@ -23,10 +23,6 @@ WHERE is_agency_transfer = 1
 QUERIES: dict[str, str] = {
     "scan_dedup": DISTINCT_SCANS,
     "agency_change_events": AGENCY_CHANGE_EVENTS,
-    "first_handovers": REFERENCE_SQL["first_handovers"],
-    "resolved_scans": REFERENCE_SQL["resolved_scans"],
-    "station_daily_deliveries": REFERENCE_SQL["station_daily_deliveries"],
-    "driver_productivity": REFERENCE_SQL["driver_daily_productivity"],
     "daily_active_users": REFERENCE_SQL["daily_active_users"],
     "daily_buyers_sellers": REFERENCE_SQL["daily_buyers_sellers"],
 }

@@ -59,3 +59,13 @@ def test_epoch_helpers_ignore_session_zone(spark):
 def test_parse_int32_rejects_out_of_range(spark):
     df = one_col(spark, ["2147483647", "2147483648", "+5", " 5", "05"])
     assert [r[0] for r in df.select(C.parse_int32(F.col("s"))).collect()] == [2147483647, None, 5, None, 5]
+
+
+def test_ids_reject_text_after_the_number_or_object(spark):
+    from pyspark.sql import functions as F
+
+    from opsmetrics.functions.columns import bracketed_id, json_int
+
+    rows = [("[12\n]x", '{"pre_driver_id": 7} xx'), ("[12]x", ' {"pre_driver_id": 7}\n'), ("[1]", '{"pre_driver_id": 7},{}')]
+    got = spark.createDataFrame(rows, "tag string, payload string").select(bracketed_id("tag"), json_int(F.col("payload"), "pre_driver_id"))
+    assert [tuple(r) for r in got.collect()] == [(None, None), (12, 7), (1, None)]

@@ -96,3 +96,36 @@ def test_split_scans_puts_every_window_scan_in_exactly_one_table(spark, sf0001):
     assert bad.filter(F.col("reason").isNull()).count() == 0
     together = clean.unionByName(bad.drop("reason"))
     assert normalize(together.select(*window.columns).collect()) == normalize(window.collect())
+
+
+def _days(spark, rows):
+    return spark.createDataFrame([(dt.date(2024, 1, d), x) for d, x in rows], "day date, x int")
+
+
+def test_leftover_folder_does_not_stop_a_refresh(spark):
+    from pathlib import Path
+
+    from opsmetrics.sources import sinks
+
+    folder = Path(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")) / "left_over"
+    folder.mkdir(parents=True)
+    (folder / "part-0.parquet").write_text("made up: what a stopped job left")
+    assert sinks.replace_table(_days(spark, [(1, 1)]), "left_over").count() == 1
+    assert sinks.replace_table(_days(spark, [(1, 1), (2, 2)]), "left_over").count() == 2
+
+
+def test_failed_or_misplaced_rows_leave_the_old_days(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from opsmetrics.sources import sinks
+
+    span = (dt.date(2024, 1, 1), dt.date(2024, 1, 3))
+    sinks.replace_days(_days(spark, [(1, 1), (2, 2)]), "kept_days", "day", *span)
+    failing = _days(spark, [(1, 5)]).withColumn("x", F.raise_error(F.lit("made up")).cast("int"))
+    with pytest.raises(Exception, match="made up"):
+        sinks.replace_days(failing, "kept_days", "day", *span).collect()
+    with pytest.raises(ValueError, match="outside"):
+        sinks.replace_days(_days(spark, [(9, 9)]), "kept_days", "day", *span)
+    assert sorted(r.x for r in spark.table("kept_days").collect()) == [1, 2]
+    assert [r.x for r in sinks.replace_days(_days(spark, [(2, 7)]), "kept_days", "day", *span).collect()] == [7]
