@@ -134,10 +134,10 @@ def _pack_once(pieces: DataFrame, capacity: int, turn: int, n: int) -> DataFrame
     """Deal pieces to tasks and pack each share. ``unfilled``: the share has a gap and this sequence has space."""
 
     def pack(batches):
-        rows = pa.Table.from_batches(batches)
-        if not rows.num_rows:
+        found = [batch for batch in batches if batch.num_rows]
+        if not found:
             return
-        rows = rows.sort_by([("length", "descending"), ("ids_crc32", "ascending"), ("id", "ascending"), ("piece", "ascending")])
+        rows = pa.Table.from_batches(found).sort_by([("length", "descending"), ("ids_crc32", "ascending"), ("id", "ascending"), ("piece", "ascending")])
         lengths = rows.column("length").to_numpy()
         sequence, offset, free = best_fit_decreasing(lengths, capacity)
         gap = len(free) > lower_bound(lengths, capacity)
