@@ -35,7 +35,6 @@ from opsmetrics.functions.columns import (
 )
 from opsmetrics.operators.aggregates import count_distinct_by, count_distinct_where
 from opsmetrics.operators.history import validity_intervals
-from opsmetrics.operators.joins import broadcast_if_small
 from opsmetrics.rules import DEFAULT_END, DEFAULT_RULES, DEFAULT_START, Rules, as_date
 from opsmetrics.sources.sinks import checkpoint_dir
 from opsmetrics.sources.tables import LastMileSources
@@ -63,9 +62,6 @@ ENRICHED_COLUMNS = (
     "bulky_type", "shipment_id", "status", "agency",
 )
 
-# Largest dimension table broadcast to the scans without a shuffle.
-BROADCAST_ROWS = 2_000_000
-
 
 def in_window(df: DataFrame, col: str, start: dt.date, end: dt.date) -> DataFrame:
     """Rows whose ``col`` lies in ``[start, end]``; a literal range, so it prunes partitions and row groups."""
@@ -171,11 +167,11 @@ def enrich_scans(
     ships = standard_shipments(src.shipments, rules).select(
         "shipment_id", "dest_station_id", "chargeable_weight"
     )
-    drv = broadcast_if_small(delivery_drivers(src.drivers, rules), BROADCAST_ROWS).select(
+    drv = delivery_drivers(src.drivers, rules).select(
         "driver_id", "driver_name", "contract_type", "driver_status", "fms_vehicle_type", "driver_group_name",
         F.col("agency").alias("current_agency"),
     )
-    st = broadcast_if_small(src.stations, BROADCAST_ROWS)
+    st = F.broadcast(src.stations)
     own_station = st.select(
         F.col("station_id").alias("_own_station"),
         F.col("region_gen").alias("driver_region"),
@@ -183,7 +179,7 @@ def enrich_scans(
         F.col("hub").alias("station_name"),
     )
     hub = st.select(F.col("station_id").alias("_hub_station"), F.col("hub").alias("parcel_hub"))
-    iv = broadcast_if_small(agency_intervals(src.agency_transfers), BROADCAST_ROWS).select(
+    iv = agency_intervals(src.agency_transfers).select(
         F.col("driver_id").alias("_iv_driver"),
         F.col("transfer_date").alias("_iv_start"),
         F.col("next_transfer_date").alias("_iv_end"),
@@ -278,7 +274,7 @@ def handover_counts_of(
     credited = firsts.join(
         scanned_driver_ids.select(F.col("driver_id").alias("pre_driver_id")), "pre_driver_id", "left_semi"
     )
-    drv = broadcast_if_small(src.drivers, BROADCAST_ROWS).select(
+    drv = src.drivers.select(
         F.col("driver_id").alias("pre_driver_id"), "driver_id", "driver_name"
     )
     ships = standard_shipments(src.shipments, rules).select("shipment_id", "bulky_type")
@@ -469,7 +465,7 @@ def agency_by_day(drivers: DataFrame, transfers: DataFrame, start: dt.date, end:
         "driver_id", F.col("agency").alias("current_agency"),
         F.explode(F.sequence(F.lit(start), F.lit(end))).alias("status_date"),
     )
-    iv = broadcast_if_small(agency_intervals(transfers), BROADCAST_ROWS).select(
+    iv = agency_intervals(transfers).select(
         F.col("driver_id").alias("_iv_driver"), F.col("transfer_date").alias("_iv_start"),
         F.col("next_transfer_date").alias("_iv_end"), F.col("agency_history").alias("_iv_agency"),
     )

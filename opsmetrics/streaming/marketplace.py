@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsmetrics.operators.joins import broadcast_if_small
 from opsmetrics.plans.marketplace import (
     _with_new_buyer_flag,
     eligible_facts,
@@ -28,8 +27,6 @@ from opsmetrics.sources.sinks import checkpoint_dir
 from opsmetrics.sources.tables import read_table
 from opsmetrics.streaming.runner import BatchLog, latest_per_key, run_updates, stream_root, stream_table
 
-# Largest eligible-user set that is broadcast to the streams.
-BROADCAST_USERS = 20_000_000
 
 ACTIVE_SCHEMA = "biz_date DATE, a1_user_count BIGINT"
 BUYERS_SCHEMA = "biz_date DATE, daily_new_buyer BIGINT, daily_buyer BIGINT, daily_seller BIGINT"
@@ -47,8 +44,8 @@ def daily_active_users(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Distinct eligible active users per day; repeated activity rows never add to a count."""
-    root = root or stream_root(spark, "daily_active_users", source_dir)
-    eligible = broadcast_if_small(_eligible_once(spark, source_dir, run_date), BROADCAST_USERS)
+    root = root or stream_root(spark, "daily_active_users", source_dir, run_date)
+    eligible = _eligible_once(spark, source_dir, run_date)
     activity = stream_table(spark, source_dir, "daily_active", max_files_per_trigger)
     counts = (
         activity.filter(F.col("biz_date").isNotNull())
@@ -68,8 +65,8 @@ def daily_buyers_sellers(
     root: str | None = None, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Daily distinct new buyers, buyers and sellers from the marketplace and digital sale streams."""
-    root = root or stream_root(spark, "daily_buyers_sellers", source_dir)
-    eligible = broadcast_if_small(_eligible_once(spark, source_dir, run_date), BROADCAST_USERS)
+    root = root or stream_root(spark, "daily_buyers_sellers", source_dir, run_date, min_year)
+    eligible = _eligible_once(spark, source_dir, run_date)
     checkpoint_dir(spark)
     first_orders = first_order_times_of(
         read_table(spark, source_dir, "order_items"), read_table(spark, source_dir, "digital_orders")

@@ -48,13 +48,14 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_
 STATE_VERSION = 1
 
 
-def stream_root(spark: SparkSession, query: str, source_dir: str) -> str:
+def stream_root(spark: SparkSession, query: str, source_dir: str, *parameters) -> str:
     """Folder of one stream's checkpoint and tables, under the session's shared checkpoint folder.
 
-    One folder per query, state version and source folder, so rerunning the same
-    query on the same source resumes where it stopped.
+    One folder per query, state version, source folder and parameters (window, run date, rules), so
+    rerunning the same query resumes where it stopped and another window starts from empty state.
     """
-    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    key = "|".join([source_dir.rstrip("/"), *map(str, parameters)])
+    digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{checkpoint_dir(spark).rstrip('/')}/streams/{query}-v{STATE_VERSION}-{digest}"
 
 

@@ -30,9 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from opsmetrics.operators.joins import broadcast_if_small
 from opsmetrics.plans.last_mile import (
-    BROADCAST_ROWS,
     earliest_handovers,
     enrich_scans,
     handover_counts_of,
@@ -119,7 +117,7 @@ def first_handovers(
 ) -> DataFrame:
     """First handover per (day, shipment, status), kept current by a streaming min."""
     start, end = _window(start, end)
-    root = root or stream_root(spark, "first_handovers", source_dir)
+    root = root or stream_root(spark, "first_handovers", source_dir, start, end, rules)
     rows = handover_rows(stream_table(spark, source_dir, "tracking", max_files_per_trigger), start, end, rules)
     sink = BatchLog(spark, f"{root}/sink", FIRST_HANDOVER_SCHEMA)
     sink.ensure()
@@ -163,7 +161,7 @@ class ScanAdmission:
         released = arrived_now
         users_now = self.admitted.read(only=batch_id).select("user_id")
         if not users_now.isEmpty():
-            waited = self.waiting.read(before=batch_id).join(broadcast_if_small(users_now, BROADCAST_ROWS), "user_id", "left_semi")
+            waited = self.waiting.read(before=batch_id).join(users_now, "user_id", "left_semi")
             released = arrived_now.unionByName(waited.select(*arrived_now.columns))
         self.resolved.write(with_resolved_driver(released), batch_id)
         return self.resolved.read(only=batch_id)
@@ -175,7 +173,7 @@ def resolved_scans(
 ) -> DataFrame:
     """Delivery and handover scans with resolved driver ids, appended as they become admissible."""
     start, end = _window(start, end)
-    root = root or stream_root(spark, "resolved_scans", source_dir)
+    root = root or stream_root(spark, "resolved_scans", source_dir, start, end, rules)
     admission = ScanAdmission(spark, root, start, end, rules)
     run_batches(stream_table(spark, source_dir, "tracking", max_files_per_trigger), root, admission.step)
     return admission.resolved.read().select(*admission.resolved.columns)
@@ -190,7 +188,7 @@ def station_daily_deliveries(
 ) -> DataFrame:
     """Per-station daily drivers and distinct parcels, updated for the (day, station) keys each batch touches."""
     start, end = _window(start, end)
-    root = root or stream_root(spark, "station_daily_deliveries", source_dir)
+    root = root or stream_root(spark, "station_daily_deliveries", source_dir, start, end, rules)
     src = _lookups(spark, source_dir, rules)
     admission = ScanAdmission(spark, root, start, end, rules)
     sink = BatchLog(spark, f"{root}/sink", STATION_SCHEMA)
@@ -227,7 +225,7 @@ def driver_productivity(
     retracted.
     """
     start, end = _window(start, end)
-    root = root or stream_root(spark, "driver_productivity", source_dir)
+    root = root or stream_root(spark, "driver_productivity", source_dir, start, end, rules)
     src = _lookups(spark, source_dir, rules)
     admission = ScanAdmission(spark, root, start, end, rules)
     handovers = BatchLog(spark, f"{root}/handovers", HANDOVER_ROW_SCHEMA, ["biz_date"])
@@ -248,7 +246,7 @@ def driver_productivity(
         if not new_drivers.isEmpty():
             # Handovers that already arrived now count for a driver first seen in this batch.
             credited_late = handovers.read(upto=batch_id).join(
-                broadcast_if_small(new_drivers, BROADCAST_ROWS), F.col("pre_driver_id").cast("long") == F.col("_new"), "left_semi"
+                new_drivers, F.col("pre_driver_id").cast("long") == F.col("_new"), "left_semi"
             )
             days |= set(_days_of(credited_late, "biz_date"))
         days = sorted(days)
