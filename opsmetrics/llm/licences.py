@@ -7,7 +7,12 @@ its lines, so a licence is found whether it is the document or a notice in it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import hashlib
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Texts and notices by SPDX name.
@@ -44,12 +49,48 @@ SPELLINGS = [
 ]
 
 
-def canonical(text: Column) -> Column:
-    """Lower case, one spelling, no copyright lines, and single spaces instead of other characters."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\w\n]*(copyright\b|\(c\)|©)[^\n]*$", " ")
+_NOTICE = re.compile(r"[\W_]*(?:copyright\b|\(c\)|©)")
+_WORD = re.compile(r"[^\W_]+")
+#: Digests sent on at once.
+BATCH_ROWS = 50_000
+
+
+def canonical_lines(text: str) -> list[str]:
+    """Each line in lower case and one spelling, with single spaces instead of other characters; copyright lines are empty."""
+    text = text.lower()
     for found, used in SPELLINGS:
-        text = F.replace(text, F.lit(found), F.lit(used))
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+        text = text.replace(found, used)
+    return ["" if _NOTICE.match(line) else " ".join(_WORD.findall(line)) for line in text.split("\n")]
+
+
+def digests_of(text: str) -> Iterator[tuple[bool, bytes]]:
+    """(whole text?, digest) of the canonical form of the text and of each of its lines; empty forms have none."""
+    lines = [line for line in canonical_lines(text) if line]
+    if lines:
+        yield True, hashlib.sha256(" ".join(lines).encode()).digest()
+    for line in lines:
+        yield False, hashlib.sha256(line.encode()).digest()
+
+
+def _digested(texts: DataFrame) -> DataFrame:
+    """(key, whole, digest) of a table of keys and texts."""
+    key = texts.schema[0]
+
+    def scan(batches):
+        for batch in batches:
+            rows, whole, digests = [], [], []
+            for i, text in enumerate(batch.column(1)):
+                for is_whole, digest in digests_of(text.as_py() or ""):
+                    rows.append(i)
+                    whole.append(is_whole)
+                    digests.append(digest)
+                if len(rows) > BATCH_ROWS or i == batch.num_rows - 1:
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(whole, pa.bool_()), pa.array(digests, pa.binary())],
+                        [key.name, "whole", "digest"])
+                    rows, whole, digests = [], [], []
+
+    return texts.mapInArrow(scan, f"`{key.name}` {key.dataType.simpleString()}, whole boolean, digest binary")
 
 
 def find_licences(docs: DataFrame, known: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -64,18 +105,11 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None, id_col: str =
     """
     if known is None:
         known = docs.sparkSession.createDataFrame(KNOWN_LICENCES, "license string, text string")
-    digests = (
-        known.select("license", canonical(F.col("text")).alias("_form")).filter("_form <> ''")
-        .select("license", F.sha2("_form", 256).alias("digest")).distinct()
-    )
-    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).filter("_text IS NOT NULL")
-    lines = texts.select("_id", F.lit(False).alias("_whole"), F.explode(F.split("_text", "\n")).alias("_text"))
-    parts = lines.union(texts.select("_id", F.lit(True), "_text"))
-    digested = parts.select("_id", "_whole", canonical(F.col("_text")).alias("_form")).filter("_form <> ''").select(
-        "_id", "_whole", F.sha2("_form", 256).alias("digest"))
+    digests = _digested(known.select("license", "text")).filter("whole").select("license", "digest").distinct()
+    found = _digested(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")))
     return (
-        digested.join(digests, "digest").groupBy(F.col("_id").alias(id_col), "license")
-        .agg(F.bool_or("_whole").alias("whole_text"), F.count_if(~F.col("_whole")).alias("n_lines"))
+        found.join(digests, "digest").groupBy(F.col("_id").alias(id_col), "license")
+        .agg(F.bool_or("whole").alias("whole_text"), F.count_if(~F.col("whole")).alias("n_lines"))
     )
 
 
