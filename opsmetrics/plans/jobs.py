@@ -23,7 +23,7 @@ from opsmetrics.plans import last_mile, marketplace, roster
 from opsmetrics.plans.scan_quality import split_scans
 from opsmetrics.rules import DEFAULT_RUN_DATE, as_date
 from opsmetrics.sources.sinks import create_table_if_absent, load_partitioned, replace_days, replace_table
-from opsmetrics.sources.tables import read_table
+from opsmetrics.sources.tables import check_schema, read_table, table_path
 
 
 def _per_source(name: str, source_dir: str) -> str:
@@ -33,9 +33,10 @@ def _per_source(name: str, source_dir: str) -> str:
 def ingest_tracking_by_day(spark: SparkSession, source_dir: str, table: str = "tracking_by_day") -> DataFrame:
     """Load the scan log with its declared schema into a table partitioned by feed day.
 
-    A column of another type fails the job; a rerun replaces the table.
+    A column of another type in any file fails the job; a rerun replaces the table.
     """
-    return load_partitioned(read_table(spark, source_dir, "tracking"), table, "biz_date")
+    check_schema(spark, table_path(source_dir, "tracking"), "tracking", every_file=True)
+    return load_partitioned(read_table(spark, source_dir, "tracking", check=False), table, "biz_date")
 
 
 def replace_result_table(
@@ -116,12 +117,14 @@ def main(argv: list[str] | None = None) -> None:
         ],
     )
     parser.add_argument("--source", required=True, help="folder holding one Parquet table per source")
-    parser.add_argument("--table", help="result table name")
+    parser.add_argument("--table", required=True, help="result table name")
     parser.add_argument("--quarantine-table", help="quarantine table of split_scans")
     parser.add_argument("--run-date")
     parser.add_argument("--start")
     parser.add_argument("--end")
     args = parser.parse_args(argv)
+    if args.job == "split_scans" and not args.quarantine_table:
+        parser.error("split_scans needs --quarantine-table")
     spark = SparkSession.builder.appName(f"opsmetrics-{args.job}").getOrCreate()
     if args.job == "daily_marketplace_kpis":
         run_daily_marketplace_kpis(spark, args.source, args.table, args.run_date)

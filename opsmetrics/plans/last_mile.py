@@ -12,9 +12,8 @@ Flow for a report window of feed days:
 5. ``productivity`` - one row per driver, day, station, hub and labels, with
    distinct delivered and handed-over parcels by bulky class.
 
-Dimension tables (drivers, stations, agency transfers) are broadcast after a row
-count check; the scan log is joined to the parcel master with one shuffle on
-shipment id, and the later aggregations reuse that partitioning.
+The station list is broadcast. Adaptive execution chooses the other joins from the
+sizes it meets.
 """
 
 from __future__ import annotations
@@ -36,7 +35,7 @@ from opsmetrics.functions.columns import (
 from opsmetrics.operators.aggregates import count_distinct_by, count_distinct_where
 from opsmetrics.operators.history import validity_intervals
 from opsmetrics.rules import DEFAULT_END, DEFAULT_RULES, DEFAULT_START, Rules, as_date
-from opsmetrics.sources.sinks import checkpoint_dir
+from opsmetrics.sources.sinks import stored
 from opsmetrics.sources.tables import LastMileSources
 
 # Dimension columns of the productivity report, in output order.
@@ -228,12 +227,23 @@ def handover_rows(tracking: DataFrame, start: dt.date, end: dt.date, rules: Rule
     return rows.select("biz_date", "shipment_id", "status", "ctime", json_int("content", "pre_driver_id").alias("pre_driver_id"))
 
 
-# Packing (scan time, payload id) into one decimal: the time times this factor plus the id shifted to
-# 1..2^32 (0 for a NULL id). Its min is the earliest time, then NULL id first, then the smallest id.
+# Packing (scan time, 32-bit number) into one decimal: the time times this factor plus the number shifted to
+# 1..2^32 (0 for NULL). Its min is the earliest time, then NULL first, then the smallest number.
 _TIME_FACTOR = 10**10
 _ID_SHIFT = 2**31 + 1
 
 
+def _packed(seconds: str, number: str) -> Column:
+    return F.col(seconds).cast("decimal(38,0)") * F.lit(_TIME_FACTOR) + F.coalesce(F.col(number).cast("long") + F.lit(_ID_SHIFT), F.lit(0))
+
+
+def _unpacked(packed: str) -> tuple[Column, Column]:
+    """The time and the number of a packed value."""
+    low = F.pmod(F.col(packed), F.lit(_TIME_FACTOR))
+    seconds = ((F.col(packed) - low) / F.lit(_TIME_FACTOR)).cast("long")
+    return seconds, F.when(low != 0, low.cast("long") - F.lit(_ID_SHIFT)).cast("int")
+
+
 def earliest_handovers(rows: DataFrame) -> DataFrame:
     """First handover per (day, shipment, status) of ``handover_rows`` output.
 
@@ -242,18 +252,14 @@ def earliest_handovers(rows: DataFrame) -> DataFrame:
     hash aggregation combined map-side (a min over a struct would sort every
     row); a min is also what a streaming aggregation keeps up to date.
     """
-    tie = F.coalesce(F.col("pre_driver_id").cast("long") + F.lit(_ID_SHIFT), F.lit(0))
-    packed = F.col("ctime").cast("decimal(38,0)") * F.lit(_TIME_FACTOR) + tie
-    first = F.col("_first")
-    first_tie = F.pmod(first, F.lit(_TIME_FACTOR))
-    first_time = ((first - first_tie) / F.lit(_TIME_FACTOR)).cast("long")
+    first_time, first_id = _unpacked("_first")
     return (
         rows.groupBy("biz_date", "shipment_id", "status")
-        .agg(F.min(packed).alias("_first"))
+        .agg(F.min(_packed("ctime", "pre_driver_id")).alias("_first"))
         .select(
             "biz_date", "shipment_id", "status",
             F.timestamp_seconds(first_time).alias("first_feeding_time"),
-            F.when(first_tie != 0, first_tie.cast("long") - F.lit(_ID_SHIFT)).cast("int").alias("pre_driver_id"),
+            first_id.alias("pre_driver_id"),
         )
     )
 
@@ -298,13 +304,21 @@ def kept_for_report(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return enriched.filter(F.col("agency").isNotNull() & (F.col("agency") != rules.excluded_agency))
 
 
-def productivity(enriched: DataFrame, handovers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The productivity report from enriched scans and handover counts.
+def parcels_by_driver(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Enriched scans as one row per parcel and dimensions: was it ``assigned``, was it ``delivered``?"""
+    status = F.col("status")
+    return enriched.groupBy(*[c for c in ENRICHED_COLUMNS if c != "status"]).agg(
+        F.max(status.isin(*rules.delivery_assigned)).alias("assigned"), F.max(status.isin(*rules.delivery_success)).alias("delivered")
+    )
+
+
+def productivity(parcels: DataFrame, handovers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The productivity report from the rows of ``parcels_by_driver`` and handover counts.
 
     One row per distinct 14 dimensions (names, contracts and vehicles normalized)
     and four handover counts; distinct delivered parcels by bulky class.
     """
-    kept = kept_for_report(enriched, rules)
+    kept = kept_for_report(parcels, rules)
     fed = handovers.select(
         F.col("fed_date").alias("_fd"), F.col("driver_id").alias("_fid"), F.col("driver_name").alias("_fname"),
         *HANDOVER_COUNTS,
@@ -323,10 +337,9 @@ def productivity(enriched: DataFrame, handovers: DataFrame, rules: Rules = DEFAU
         vehicle_label("fms_vehicle_type", rules.vehicle_labels).alias("fms_vehicle_type"),
         "driver_region", "driver_subregion",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in HANDOVER_COUNTS],
-        "shipment_id", "status", "bulky_type",
+        "shipment_id", "assigned", "delivered", "bulky_type",
     )
-    s, b = F.col("status"), F.col("bulky_type")
-    assigned, success = s.isin(*rules.delivery_assigned), s.isin(*rules.delivery_success)
+    assigned, success, b = F.col("assigned"), F.col("delivered"), F.col("bulky_type")
     keys = [*PRODUCTIVITY_DIMENSIONS, *HANDOVER_COUNTS]
     counts = count_distinct_where(
         rows, keys, "shipment_id",
@@ -351,7 +364,7 @@ class LastMileRun:
         self.start = as_date(start, DEFAULT_START)
         self.end = as_date(end, DEFAULT_END)
         self.rules = rules
-        self._enriched_rows: DataFrame | None = None
+        self._parcels: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, source_dir: str, start=None, end=None, rules: Rules = DEFAULT_RULES):
@@ -361,10 +374,7 @@ class LastMileRun:
         return resolve_scans(self.src.tracking, self.start, self.end, self.rules)
 
     def enriched_rows(self) -> DataFrame:
-        # Built once per run: the reports use it twice, and building it runs the broadcast size checks.
-        if self._enriched_rows is None:
-            self._enriched_rows = enrich_scans(self.resolved(), self.src, self.rules)
-        return self._enriched_rows
+        return enrich_scans(self.resolved(), self.src, self.rules)
 
     def enriched(self) -> DataFrame:
         return self.enriched_rows().distinct().select(*ENRICHED_COLUMNS)
@@ -378,20 +388,21 @@ class LastMileRun:
     def handover_counts(self) -> DataFrame:
         return handover_counts_of(self.first_handovers(), self.scanned_driver_ids(), self.src, self.rules)
 
-    def materialize_enriched(self) -> None:
-        """Compute the enriched scans once into the shared checkpoint folder.
+    def parcels(self) -> DataFrame:
+        """One row per parcel and dimensions, computed once into the shared checkpoint folder.
 
-        The productivity report reads them twice (its rows, and the drivers seen
-        for handover credit); Spark would otherwise run the scan-to-parcel join
-        twice. The checkpoint also cuts the lineage, so a lost executor recomputes
-        from the written rows, not from the scan log.
+        The productivity report reads them twice: its rows, and only the driver
+        ids for handover credit. A lost executor starts again from the written
+        rows, not from the scan log.
         """
-        checkpoint_dir(self.src.tracking.sparkSession)
-        self._enriched_rows = self.enriched_rows().checkpoint()
+        if self._parcels is None:
+            self._parcels = stored(parcels_by_driver(self.enriched_rows(), self.rules))
+        return self._parcels
 
     def productivity(self) -> DataFrame:
-        self.materialize_enriched()
-        return productivity(self.enriched_rows(), self.handover_counts(), self.rules)
+        scanned = self.parcels().select("driver_id").distinct()
+        credit = handover_counts_of(self.first_handovers(), scanned, self.src, self.rules)
+        return productivity(self.parcels(), credit, self.rules)
 
 
 # Queries over the default window, each taking (spark, source_dir).
@@ -529,10 +540,9 @@ def driver_day_productivity_rollup(spark: SparkSession, source_dir: str, start=N
     """Per driver and day: productivity rows and distinct parcels assigned and delivered, any class."""
     run = LastMileRun.load(spark, source_dir, start, end)
     rows = run.productivity().groupBy("status_date", "driver_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    s = F.col("status")
     totals = count_distinct_where(
-        kept_for_report(run.enriched_rows(), run.rules), ["status_date", "driver_id"], "shipment_id",
-        {"delivered_assigned": s.isin(*run.rules.delivery_assigned), "delivered_success": s.isin(*run.rules.delivery_success)},
+        kept_for_report(run.parcels(), run.rules), ["status_date", "driver_id"], "shipment_id",
+        {"delivered_assigned": F.col("assigned"), "delivered_success": F.col("delivered")},
     )
     out = rows.join(totals, ["status_date", "driver_id"])
     return out.select(
@@ -592,14 +602,15 @@ def shipment_first_last_scan(spark: SparkSession, source_dir: str, rules: Rules
     rows = tracking.filter(
         (F.col("region_code") == rules.region) & (F.col("tz_type") == rules.tz_type) & F.col("ctime").isNotNull()
     )
-    scan = F.struct(F.col("ctime").alias("t"), F.col("status").alias("s"))
+    scan = _packed("ctime", "status")
     agg = rows.groupBy("shipment_id").agg(
         F.min(scan).alias("_first"), F.max(scan).alias("_last"), F.count(F.lit(1)).alias("n_scans")
     )
+    (first_time, first_status), (last_time, last_status) = _unpacked("_first"), _unpacked("_last")
     return agg.select(
         "shipment_id",
-        F.col("_first.t").alias("first_ctime"), F.col("_last.t").alias("last_ctime"),
-        F.col("_first.s").alias("first_status"), F.col("_last.s").alias("last_status"),
+        first_time.alias("first_ctime"), last_time.alias("last_ctime"),
+        first_status.alias("first_status"), last_status.alias("last_status"),
         "n_scans",
     )
 

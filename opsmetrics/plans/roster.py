@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from opsmetrics.operators.graph import shared_value_components
 from opsmetrics.operators.history import change_flag, ever_flags, previous_values
 from opsmetrics.operators.quality import duplicate_groups, flag_duplicates
-from opsmetrics.sources.sinks import checkpoint_dir
+from opsmetrics.plans.last_mile import LastMileRun
+from opsmetrics.sources.sinks import stored
 from opsmetrics.sources.tables import read_table
 
 # Audited attributes and the name of each one's change flag, in output order.
@@ -72,15 +73,18 @@ def audit_changes(
 
 
 def driver_attribute_change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Change audit over the whole daily driver roster.
+    """Change audit over the whole daily driver roster."""
+    return _audit_once(read_table(spark, source_dir, "driver_days"))
 
-    The flagged rows feed both the output and the per-name ever-changed flags,
-    so they are checkpointed once to the shared checkpoint folder instead of
-    running the previous-value windows twice.
-    """
-    checkpoint_dir(spark)
-    rows = change_rows(read_table(spark, source_dir, "driver_days")).checkpoint()
-    return ever_flags(rows, "driver_name", AUDIT_FLAGS)
+
+def _audit_once(table: DataFrame) -> DataFrame:
+    """The change audit with its flagged rows stored: the output and the ever-changed flags both read them."""
+    return ever_flags(stored(change_rows(table)), "driver_name", AUDIT_FLAGS)
+
+
+def productivity_change_audit(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
+    """Change audit over the driver productivity report: which drivers changed agency, station or vehicle while at work."""
+    return _audit_once(LastMileRun.load(spark, source_dir, start, end).productivity())
 
 
 def drivers_ever_changed_agency(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from opsmetrics.operators.aggregates import approx_count_distinct_by
 from opsmetrics.operators.quality import exact_repeats
 from opsmetrics.plans.last_mile import LastMileRun, in_window
 from opsmetrics.rules import DEFAULT_RULES, Rules
-from opsmetrics.sources.sinks import replace_table
+from opsmetrics.sources.sinks import replace_table, stored
 from opsmetrics.sources.tables import LastMileSources, read_table
 
 TRACKING_COLUMNS = (
@@ -42,10 +42,12 @@ def triage_scans(tracking: DataFrame, start, end, rules: Rules = DEFAULT_RULES)
     return in_window(tracking, "biz_date", start, end).select(*TRACKING_COLUMNS, quarantine_reason(rules).alias("reason"))
 
 
-def quarantine_bad_scans(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:
-    """Window scans that cannot be used, each with the first reason that applies."""
-    run = LastMileRun.load(spark, source_dir, start, end)
-    return triage_scans(run.src.tracking, run.start, run.end, run.rules).filter(F.col("reason").isNotNull())
+def quarantine_bad_scans(
+    spark: SparkSession, source_dir: str, clean_table: str = "clean_scans", quarantine_table: str = "quarantined_scans",
+    start=None, end=None,
+) -> DataFrame:
+    """Split the window's scans into two tables and return those that cannot be used, with their reasons."""
+    return split_scans(spark, source_dir, clean_table, quarantine_table, start, end)[1]
 
 
 def split_scans(
@@ -57,7 +59,7 @@ def split_scans(
     exactly one of the two tables; both are replaced in full on every run.
     """
     run = LastMileRun.load(spark, source_dir, start, end)
-    triaged = triage_scans(run.src.tracking, run.start, run.end, run.rules)
+    triaged = stored(triage_scans(run.src.tracking, run.start, run.end, run.rules))
     clean = replace_table(triaged.filter(F.col("reason").isNull()).drop("reason"), clean_table)
     bad = replace_table(triaged.filter(F.col("reason").isNotNull()), quarantine_table)
     return clean, bad

@@ -22,6 +22,11 @@ def _checked(name: str) -> str:
     return name
 
 
+def _by_day(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows of one table partition together, large ones split by size: few files, however many tasks made them."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def _create(df: DataFrame, name: str, partition_by: list[str], replace: bool) -> DataFrame:
     """Write the rows to a folder of their own, then make the table point there.
 
@@ -30,7 +35,7 @@ def _create(df: DataFrame, name: str, partition_by: list[str], replace: bool) ->
     """
     spark = df.sparkSession
     path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name.replace('.', '/')}-{uuid.uuid4()}"
-    df.write.partitionBy(*partition_by).parquet(path)
+    _by_day(df, partition_by).write.partitionBy(*partition_by).parquet(path)
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
@@ -93,7 +98,7 @@ def replace_days(df: DataFrame, name: str, day_col: str, start: dt.date, end: dt
     before = spark.conf.get(mode)
     spark.conf.set(mode, "dynamic")
     try:
-        rows.select(*stored_cols).write.mode("overwrite").insertInto(name)
+        _by_day(rows.select(*stored_cols), [day_col]).write.mode("overwrite").insertInto(name)
     finally:
         spark.conf.set(mode, before)
     data_cols = ", ".join(f"`{c}`" for c in stored_cols if c != day_col)

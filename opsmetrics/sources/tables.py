@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from opsmetrics.sources.schemas import schema_of
+from opsmetrics.sources.schemas import SCHEMAS, schema_of
 
 
 class SchemaMismatch(TypeError):
@@ -22,12 +22,13 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def check_schema(spark: SparkSession, path: str, name: str) -> None:
+def check_schema(spark: SparkSession, path: str, name: str, every_file: bool = False) -> None:
     """Fail when the stored schema differs from the declared one.
 
-    Only the Parquet footers are read, so the check costs no data scan.
+    Only Parquet footers are read, so the check costs no data scan: one of them, or those of every file,
+    which Spark reads as a distributed job that fails when the files' types differ.
     """
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    stored = {f.name: f.dataType for f in spark.read.option("mergeSchema", every_file).parquet(path).schema.fields}
     for field in schema_of(name).fields:
         if field.name not in stored:
             raise SchemaMismatch(f"{name}: column {field.name} is missing from {path}")
@@ -46,6 +47,24 @@ def read_table(spark: SparkSession, source_dir: str, name: str, check: bool = Tr
     return spark.read.schema(schema_of(name)).parquet(path)
 
 
+class SourceTables:
+    """The tables of a source folder as attributes, each opened on first use.
+
+    ``prepared`` tables take the place of those in the folder.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, **prepared: DataFrame):
+        self._spark, self._source_dir = spark, source_dir
+        vars(self).update(prepared)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SCHEMAS:
+            raise AttributeError(name)
+        table = read_table(self._spark, self._source_dir, name)
+        setattr(self, name, table)
+        return table
+
+
 @dataclass(frozen=True)
 class LastMileSources:
     """Inputs of the last-mile reports."""
@@ -56,10 +75,9 @@ class LastMileSources:
     stations: DataFrame
     agency_transfers: DataFrame
 
-    @classmethod
-    def load(cls, spark: SparkSession, source_dir: str) -> LastMileSources:
-        return cls(*(read_table(spark, source_dir, n) for n in
-                     ("tracking", "shipments", "drivers", "stations", "agency_transfers")))
+    @staticmethod
+    def load(spark: SparkSession, source_dir: str) -> SourceTables:
+        return SourceTables(spark, source_dir)
 
 
 @dataclass(frozen=True)
@@ -73,8 +91,6 @@ class MarketplaceSources:
     digital_sales: DataFrame
     daily_active: DataFrame
 
-    @classmethod
-    def load(cls, spark: SparkSession, source_dir: str) -> MarketplaceSources:
-        return cls(*(read_table(spark, source_dir, n) for n in
-                     ("user_snapshots", "order_items", "digital_orders", "market_sales",
-                      "digital_sales", "daily_active")))
+    @staticmethod
+    def load(spark: SparkSession, source_dir: str) -> SourceTables:
+        return SourceTables(spark, source_dir)

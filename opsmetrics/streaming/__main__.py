@@ -9,6 +9,7 @@ stream's checkpoint under ``spark.checkpoint.dir`` (or ``--root``). Example::
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -33,9 +34,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--root", help="folder of the stream's checkpoint and tables (default: under spark.checkpoint.dir)")
     parser.add_argument("--max-files-per-trigger", type=int, help="files per micro-batch (default: all new files)")
     parser.add_argument("--table", help="also write the current result to this table (full refresh)")
+    parser.add_argument("--start", help="first day of the report window")
+    parser.add_argument("--end", help="last day of the report window")
+    parser.add_argument("--run-date", help="day that the marketplace streams report for")
     args = parser.parse_args(argv)
+    stream = STREAMS[args.stream]
+    days = {name: value for name in ("start", "end", "run_date") if (value := getattr(args, name))}
+    if unused := sorted(days.keys() - inspect.signature(stream).parameters.keys()):
+        parser.error(f"{args.stream} takes no {', '.join(unused)}")
     spark = SparkSession.builder.appName(f"opsmetrics-stream-{args.stream}").getOrCreate()
-    result = STREAMS[args.stream](spark, args.source, root=args.root, max_files_per_trigger=args.max_files_per_trigger)
+    result = stream(spark, args.source, root=args.root, max_files_per_trigger=args.max_files_per_trigger, **days)
     if args.table:
         from opsmetrics.sources.sinks import replace_table
 

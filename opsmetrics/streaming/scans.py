@@ -24,7 +24,6 @@ report over the whole log.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +35,7 @@ from opsmetrics.plans.last_mile import (
     handover_counts_of,
     handover_rows,
     in_window,
+    parcels_by_driver,
     productivity,
     scan_candidates,
     standard_shipments,
@@ -45,7 +45,7 @@ from opsmetrics.plans.last_mile import (
 from opsmetrics.rules import DEFAULT_END, DEFAULT_RULES, DEFAULT_START, Rules, as_date
 from opsmetrics.sources.schemas import schema_of
 from opsmetrics.sources.sinks import checkpoint_dir
-from opsmetrics.sources.tables import LastMileSources
+from opsmetrics.sources.tables import LastMileSources, SourceTables
 from opsmetrics.streaming.runner import (
     BatchLog,
     latest_groups,
@@ -67,7 +67,7 @@ DRIVER_SCHEMA = "driver_id BIGINT"
 DAY_SCHEMA = "status_date DATE"
 
 
-def _lookups(spark: SparkSession, source_dir: str, rules: Rules) -> LastMileSources:
+def _lookups(spark: SparkSession, source_dir: str, rules: Rules) -> SourceTables:
     """Static lookups of the scan streams, with the parcel master prepared once per run.
 
     A stream-static join reads its static side again in every micro-batch. The
@@ -78,7 +78,7 @@ def _lookups(spark: SparkSession, source_dir: str, rules: Rules) -> LastMileSour
     src = LastMileSources.load(spark, source_dir)
     checkpoint_dir(spark)
     ships = standard_shipments(src.shipments, rules).repartition("shipment_id").checkpoint()
-    return replace(src, shipments=ships)
+    return SourceTables(spark, source_dir, shipments=ships)
 
 
 def _window(start, end) -> tuple[dt.date, dt.date]:
@@ -255,7 +255,8 @@ def driver_productivity(
         scans = admission.resolved.read(upto=batch_id).filter(F.col("biz_date").isin(*days))
         firsts = earliest_handovers(handovers.read(upto=batch_id).filter(F.col("biz_date").isin(*days)))
         credit = handover_counts_of(firsts, scanned.read(upto=batch_id).select("driver_id"), src, rules)
-        rows_out = productivity(enrich_scans(scans.select(*admission.resolved.columns), src, rules), credit, rules)
+        parcels = parcels_by_driver(enrich_scans(scans.select(*admission.resolved.columns), src, rules), rules)
+        rows_out = productivity(parcels, credit, rules)
         report.write(rows_out, batch_id)
         days_done.write(spark.createDataFrame([(d,) for d in days], DAY_SCHEMA), batch_id)
 
@@ -263,9 +264,10 @@ def driver_productivity(
     return latest_groups(report, days_done, ["status_date"])
 
 
-def _productivity_schema(spark: SparkSession, src: LastMileSources, rules: Rules) -> StructType:
+def _productivity_schema(spark: SparkSession, src: SourceTables, rules: Rules) -> StructType:
     """Schema of the productivity report (taken from its plan, no data read)."""
     empty = spark.createDataFrame([], RESOLVED_SCHEMA)
     firsts = spark.createDataFrame([], FIRST_HANDOVER_SCHEMA)
     ids = spark.createDataFrame([], DRIVER_SCHEMA)
-    return productivity(enrich_scans(empty, src, rules), handover_counts_of(firsts, ids, src, rules), rules).schema
+    parcels = parcels_by_driver(enrich_scans(empty, src, rules), rules)
+    return productivity(parcels, handover_counts_of(firsts, ids, src, rules), rules).schema

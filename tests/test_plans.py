@@ -50,6 +50,7 @@ def test_no_python_rows_and_no_pairwise_joins(spark, sf0001, job):
     assert not [b for b in BANNED if b in plan]
 
 
-def test_first_handovers_aggregate_by_hash(spark, sf0001):
-    plan = formatted_plan(last_mile.first_handovers(spark, sf0001))
+@pytest.mark.parametrize("job", [last_mile.first_handovers, last_mile.shipment_first_last_scan])
+def test_first_and_last_scans_aggregate_by_hash(spark, sf0001, job):
+    plan = formatted_plan(job(spark, sf0001))
     assert "HashAggregate" in plan and "SortAggregate" not in plan

@@ -49,6 +49,19 @@ def test_previous_values_cross_segments_with_ties_inside(spark):
     assert got == {(1, 1): None, (1, 2): "A", (3, 0): "B", (3, 1): "D"}
 
 
+def test_productivity_audit_equals_one_window_per_name(spark, sf0001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from opsmetrics.plans import last_mile
+
+    report = last_mile.driver_daily_productivity(spark, sf0001)
+    order = Window.partitionBy("driver_name").orderBy(*[F.col(c).asc_nulls_last() for c in roster.default_order(report.columns)])
+    expected = report.select("driver_name", "status_date", "agency", F.lag("agency").over(order).alias("prev_agency"))
+    got = roster.productivity_change_audit(spark, sf0001)
+    assert sorted(map(str, got.select(*expected.columns).collect())) == sorted(map(str, expected.collect()))
+
+
 def test_duplicate_flags(spark):
     rows = [(1, 7), (1, 7), (2, 7), (1, None), (1, None), (3, 8)]
     df = spark.createDataFrame(rows, "day int, driver bigint")

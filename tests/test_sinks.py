@@ -65,6 +65,26 @@ def test_ingest_round_trip_and_schema_check(spark, sf0001):
         shutil.rmtree(bad_dir)
 
 
+def test_wrong_type_in_any_file_stops_the_ingest(spark, sf0001, tmp_path):
+    good = pq.read_table(f"{sf0001}/tracking.parquet").slice(0, 5)
+    folder = tmp_path / "tracking.parquet"
+    folder.mkdir()
+    pq.write_table(good, folder / "a.parquet")
+    jobs.ingest_tracking_by_day(spark, str(tmp_path), table="t_two_files")
+    # A made-up second file whose scan time is a 32-bit number.
+    at = good.schema.get_field_index("ctime")
+    pq.write_table(good.set_column(at, "ctime", pa.array([1] * 5, pa.int32())), folder / "b.parquet")
+    with pytest.raises(Exception, match="(?i)merge"):
+        jobs.ingest_tracking_by_day(spark, str(tmp_path), table="t_two_files")
+
+
+def test_reports_open_only_the_tables_they_use(spark, sf0001, tmp_path):
+    from opsmetrics.plans import marketplace
+
+    read_table(spark, sf0001, "user_snapshots").write.parquet(f"{tmp_path}/user_snapshots.parquet")
+    assert marketplace.eligible_users(spark, str(tmp_path)).count() == marketplace.eligible_users(spark, sf0001).count() > 0
+
+
 def test_write_if_absent_on_second_run(spark, sf0001):
     first = jobs.write_if_absent(spark, sf0001, table="t_flags")
     expected = roster.driver_day_duplicate_flags(spark, sf0001)
