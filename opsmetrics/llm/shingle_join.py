@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsmetrics.llm.blocks import beside_smallest, in_tiles
@@ -31,6 +31,8 @@ SKETCH_BITS = 20
 _CHUNK = 1 << 12
 #: First shingles that two similar sets must share; asking for more keeps chance meetings out.
 SHARED = 8
+#: The table that tells which texts may be needed has 2**WANTED_BITS bits, 64 to a row: under 20 MB as broadcast.
+WANTED_BITS = 25
 #: Shingles that a task of the last step takes at once, about; larger blocks are split into pairs of tiles.
 TILE_SHINGLES = 1 << 20
 
@@ -89,24 +91,63 @@ def _first_shingles(texts: DataFrame, width: int, percent: int, levels: np.ndarr
     return texts.mapInArrow(scan, "id long, n_shingles long, digest long, first array<long>")
 
 
+def _enough(number: str, n_shingles: str, percent: int) -> Column:
+    """Whether so many common first shingles may do for a link: ``SHARED``, or all that a small set needs."""
+    return F.col(number) >= F.least(F.lit(SHARED), F.ceil(F.col(n_shingles) * percent / 100))
+
+
 def _may_link(sets: DataFrame, percent: int) -> DataFrame:
     """(digest, n_shingles, shingle) of the sets that may link with another, by their first shingles.
 
     Similar sets have similar sizes, so they are in the same band of sizes or in adjacent ones, and share
     ``SHARED`` of their first shingles, or all they need to if that is less.
     """
-    # Dealt once for both uses below.
-    entries = sets.select("digest", "n_shingles", F.explode("first").alias("shingle")).repartition("shingle")
-    meeting = entries.groupBy("shingle").agg(
-        F.min("digest").alias("_low"), F.max("digest").alias("_high"), F.max("n_shingles").alias("_n")
-    ).filter("_low < _high AND _n > 0").select("shingle")
     band = F.floor(F.log("n_shingles") / F.log(F.lit(100.001 / percent)))
-    banded = stored(entries.join(meeting, "shingle").distinct().withColumn("band", F.explode(F.array(band, band + 1))))
-    together = banded.groupBy("shingle", "band").agg(F.min("digest").alias("_low"), F.max("digest").alias("_high")).filter("_low < _high")
-    met = stored(banded.join(together.select("shingle", "band"), ["shingle", "band"]))
-    enough = met.groupBy("digest", "n_shingles", "band").agg(F.count("*").alias("_n")).filter(
-        F.col("_n") >= F.least(F.lit(SHARED), F.ceil(F.col("n_shingles") * percent / 100)))
-    return met.join(enough.select("digest", "n_shingles", "band"), ["digest", "n_shingles", "band"]).select("digest", "n_shingles", "shingle").distinct()
+    bands = F.array(band, band + 1)
+    # Dealt by shingle once, for all steps until the sets are put together again.
+    entries = sets.select("digest", "n_shingles", F.explode("first").alias("shingle")).repartition("shingle")
+    together = (
+        entries.withColumn("band", F.explode(bands)).groupBy("shingle", "band")
+        .agg(F.min("digest").alias("_low"), F.max("digest").alias("_high")).filter("_low < _high")
+        .groupBy("shingle").agg(F.collect_list("band").alias("_bands"))
+    )
+    met = entries.join(together, "shingle").select(
+        "digest", "n_shingles", "shingle", F.explode(F.array_intersect(bands, "_bands")).alias("band")).distinct()
+    return (
+        met.repartition("digest", "n_shingles").groupBy("digest", "n_shingles", "band").agg(F.collect_list("shingle").alias("_met"))
+        .withColumn("_n", F.size("_met")).filter(_enough("_n", "n_shingles", percent))
+        .groupBy("digest", "n_shingles").agg(F.array_distinct(F.flatten(F.collect_list("_met"))).alias("_met"))
+        .select("digest", "n_shingles", F.explode("_met").alias("shingle"))
+    )
+
+
+def _still_apart(members: DataFrame, percent: int) -> DataFrame:
+    """(node, n_shingles, block) of the sets that may link with a set of another label.
+
+    ``members``: shingle, node, n_shingles, label. Such two sets share enough shingles that have several
+    labels. Sets without enough of them go, and then so do shingles that only they kept open.
+    """
+    for _ in range(2):
+        blocks = members.groupBy("shingle").agg(F.min("label").alias("block"), F.max("label").alias("_last")).filter("block < _last")
+        met = stored(members.select("shingle", "node", "n_shingles", "label").join(blocks.select("shingle", "block"), "shingle"))
+        open_ = met.groupBy("node").agg(F.count("*").alias("_n"), F.min("n_shingles").alias("_size")).filter(_enough("_n", "_size", percent))
+        members = met.join(open_, "node", "left_semi")
+    return members.select("node", "n_shingles", "block").distinct()
+
+
+def _maybe_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose id may be a node of ``wanted``: all that are, and few others while the bits suffice.
+
+    A join that follows decides, and so shuffles little more than the texts that it needs.
+    """
+    place = "pmod(xxhash64({}), %dL)" % (1 << WANTED_BITS)
+    bit = "shiftleft(1L, CAST(_place % 64 AS INT))"
+    bits = (
+        wanted.select(F.expr(place.format("node")).alias("_place"))
+        .groupBy(F.expr("_place div 64").alias("_row")).agg(F.expr(f"bit_or({bit})").alias("_bits"))
+    )
+    placed = texts.withColumn("_place", F.expr(place.format("id"))).withColumn("_row", F.expr("_place div 64"))
+    return placed.join(F.broadcast(bits), "_row").filter(f"(_bits & {bit}) <> 0").select(*texts.columns)
 
 
 def trie_links(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
@@ -179,7 +220,7 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     members = stored(_may_link(usable, percent).join(classes, ["digest", "n_shingles"]))
     # First each set goes to one block only. That links most copies, at little cost.
     near = beside_smallest(members, TILE_SHINGLES).join(members.select("node", "digest").distinct(), "node")
-    near = near.groupBy("node", "digest").agg(F.collect_list(F.struct("block", "tile", "other")).alias("places"))
+    near = stored(near.groupBy("node", "digest").agg(F.collect_list(F.struct("block", "tile", "other")).alias("places")))
 
     def sets(batches):
         for batch in batches:
@@ -191,7 +232,7 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     ["node", "shingles", "places"])
 
     whole = stored(
-        texts.join(near, F.col("id") == F.col("node")).select("node", "text", "digest", "places")
+        _maybe_wanted(texts, near).join(near, F.col("id") == F.col("node")).select("node", "text", "digest", "places")
         .mapInArrow(sets, "node long, shingles array<long>, places array<struct<block:long,tile:int,other:int>>"))
 
     def links(table: pa.Table) -> pa.Table:
@@ -210,9 +251,7 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     labels = connected_components(joined).withColumnRenamed("node", "_node")
     # Then every two sets that may still link two groups meet.
     open_ = members.join(labels, F.col("node") == F.col("_node"), "left").withColumn("label", F.coalesce("label", "node"))
-    open_ = stored(open_.select("shingle", "node", "n_shingles", "label"))
-    blocks = open_.groupBy("shingle").agg(F.min("label").alias("block"), F.max("label").alias("_last")).filter("block < _last")
-    places = open_.join(blocks, "shingle").select("node", "n_shingles", "block").distinct()
+    places = _still_apart(stored(open_.select("shingle", "node", "n_shingles", "label")), percent)
     rest = linked(in_tiles(places, ["block"], "node", "n_shingles", TILE_SHINGLES).join(whole, "node"))
     components = connected_components(joined.union(rest))
     return (
