@@ -104,8 +104,9 @@ def _may_link(sets: DataFrame, percent: int) -> DataFrame:
     """
     band = F.floor(F.log("n_shingles") / F.log(F.lit(100.001 / percent)))
     bands = F.array(band, band + 1)
-    # Dealt by shingle once, for all steps until the sets are put together again.
-    entries = sets.select("digest", "n_shingles", F.explode("first").alias("shingle")).repartition("shingle")
+    # Dealt by shingle once, for all steps until the sets are put together again. No digest is null, but a later join
+    # asks for that; asked here, both uses of the entries have the same plan and so share one shuffle.
+    entries = sets.filter("digest IS NOT NULL").select("digest", "n_shingles", F.explode("first").alias("shingle")).repartition("shingle")
     together = (
         entries.withColumn("band", F.explode(bands)).groupBy("shingle", "band")
         .agg(F.min("digest").alias("_low"), F.max("digest").alias("_high")).filter("_low < _high")
