@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -170,3 +171,16 @@ def test_licences_in_other_spellings(spark, odd, empty):
     got = {(r.doc_id, r.license, r.whole_text, r.n_lines) for r in licences.find_licences(docs(spark, texts)).collect()}
     assert got == {(1, "MIT", True, 1), (2, "ISC", True, 0), (3, "MIT", False, 1)}
     assert licences.find_licences(odd).count() == 0 and licences.find_licences(empty).count() == 0
+
+
+def test_full_licences_in_any_wrapping(spark):
+    known = {name: text for name, text in reversed(licences.licence_texts())}
+    texts = []
+    for k, (name, text) in enumerate(sorted(known.items())):
+        wrapped = "\n\n".join(p if re.search("copyright [(©]", p, re.I) else textwrap.fill(p, 40 + 3 * k) for p in text.split("\n\n"))
+        texts += [(name, text), (name, f"{prose(k, 30)}\n# {wrapped}\n{prose(k + 1, 30)}")]
+    texts += [("MIT", " ".join(["Read me.", *known["MIT"].split(), "Thanks."])), ("MIT", "a\nReleased under\nthe MIT License.\nb")]
+    got = {(r.doc_id, r.license): r for r in licences.find_licences(docs(spark, [t for _, t in texts])).collect()}
+    assert {"MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "MPL-2.0"} <= set(known)
+    assert set(got) == {(i, name) for i, (name, _) in enumerate(texts, 1)}
+    assert all(r.whole_text if i % 2 and i < len(texts) - 1 else r.passage and not r.whole_text for (i, _), r in got.items())
