@@ -19,6 +19,8 @@ from opsmetrics.sources.sinks import stored
 
 #: Weights of the sources in code point order, repeating.
 SOURCE_WEIGHTS = [5, 2, 1]
+#: Words of the mix by words of the corpus.
+MIX_SHARE = 1.5
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -37,8 +39,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Take as many words as there are, shared by source weight."""
-    return mix_texts(docs, SOURCE_WEIGHTS, share=1.0)
+    """Take half as many words again as there are, shared by source weight, so that light sources keep most of theirs."""
+    return mix_texts(docs, SOURCE_WEIGHTS, share=MIX_SHARE)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from opsmetrics.llm import chunk_dedup, language_id, licences, mixing, packing, quality_classifier, quality_rules, shingle_join
 from opsmetrics.llm.text_stats import STATS, text_stats
 
@@ -117,6 +118,22 @@ def test_mix_meets_its_targets(spark, odd, empty):
     assert mixing.mix_texts(empty, [1], 1.0).count() == 0
 
 
+def test_mixed_texts_have_no_gaps(spark):
+    texts = [" ".join(f"{k}.{i}" for i in range(300 + k)) for k in range(30)]
+    mixed = mixing.mix_texts(docs(spark, texts), [5, 2, 1], 1.0, block_words=16).collect()
+    assert len(mixed) > 60 and all(r.text in texts[r.doc_id - 1] and r.n_chars == len(r.text) for r in mixed)
+    assert abs(sum(len(r.text.split()) for r in mixed) / sum(len(t.split()) for t in texts) - 1) < 0.02
+
+
+def test_pipeline_keeps_most_words_of_every_source(spark):
+    texts = [prose(k, 400) for k in range(60)]
+    table = docs(spark, texts)
+    mixed = corpus_pipeline.source_mix(spark, table, "").collect()
+    for source in (None, "a", "b"):
+        had = sum(len(r.text.split()) for r in table.collect() if r.source == source)
+        assert sum(len(r.text.split()) for r in mixed if r.source == source) > 0.9 * had
+
+
 def test_common_passages_are_cut_once(spark, odd, empty):
     passage = prose(50, 55)
     texts = [f"{prose(100 + k, 80)} {passage if k % 3 == 0 else ''} {prose(200 + k, 70 + k)}" for k in range(12)]
