@@ -1,8 +1,9 @@
 """Near-duplicate vectors by iterative quantisation and multi-index Hamming tables.
 
-A rotation, learned on a bounded sample, turns a vector into balanced bits that keep angles. Each table
-is keyed by a few of the bits; vectors that agree in all bits of a table meet there, and the original
-vectors decide. There are as many tables as it takes to miss few pairs at the threshold. Equal vectors
+Rotations, learned on a bounded sample, turn a vector into balanced bits that keep angles. Each table is
+keyed by a few bits that no other table uses; vectors that agree in all of them meet there, and the original
+vectors decide. There are as many tables as it takes to miss few pairs at the threshold, and as many
+rotations as it takes to give each table bits of its own: tables that share bits miss the same pairs. Equal vectors
 are one vector with a number of copies, and a block returns counts and joining links, never its pairs.
 """
 
@@ -19,8 +20,9 @@ from opsmetrics.llm.blocks import in_tiles
 from opsmetrics.operators.graph import connected_components
 from opsmetrics.sources.sinks import stored
 
-#: Vectors that the rotation is learned from.
+#: Vectors that the rotations are learned from.
 SAMPLE = 20_000
+#: Bits of a rotation at most.
 BITS = 64
 #: Vectors in a block over all labels on average, and at most in a tile.
 BLOCK_VECTORS, TILE_VECTORS = 1024, 4096
@@ -40,29 +42,41 @@ def unit_vectors(column: pa.Array, size: int) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
-def learn_rotation(x: np.ndarray, turns: int = 30) -> tuple[np.ndarray, np.ndarray]:
-    """(centre, projection) whose signs are balanced bits as near as possible to the projected vectors."""
+def learn_rotations(x: np.ndarray, number: int, turns: int = 30) -> tuple[np.ndarray, list[np.ndarray]]:
+    """(centre, projections) whose signs are balanced bits as near as possible to the projected vectors, each from another start."""
     centre = x.mean(axis=0)
     values, axes = np.linalg.eigh((x - centre).T @ (x - centre))
     axes = axes[:, np.argsort(-values)[:BITS]]
-    low = (x - centre) @ axes
-    turn, _ = np.linalg.qr(np.random.default_rng(5).normal(size=(low.shape[1],) * 2))
-    for _ in range(turns):
-        left, _, right = np.linalg.svd(np.sign(low @ turn).T @ low)
-        turn = (left @ right).T
-    return centre, axes @ turn
-
-
-def table_masks(n: int, bits: int, cosine: float) -> list[int]:
-    """Bits of each table: more bits for more vectors, and then more tables."""
+    low, projections = (x - centre) @ axes, []
+    for start in range(number):
+        turn, _ = np.linalg.qr(np.random.default_rng(5 + start).normal(size=(low.shape[1],) * 2))
+        for _ in range(turns):
+            left, _, right = np.linalg.svd(np.sign(low @ turn).T @ low)
+            turn = (left @ right).T
+        projections.append(axes @ turn)
+    return centre, projections
+
+
+def table_masks(n: int, bits: int, cosine: float) -> list[tuple[int, int]]:
+    """(rotation, its bits) of each table, all different: more bits for more vectors, and then more tables."""
     width = min(bits, max(6, math.ceil(math.log2(max(n, 1) / BLOCK_VECTORS))))
     meet = (1 - math.acos(cosine) / math.pi) ** width
-    draw = np.random.default_rng(9)
     number = math.ceil(math.log(MISSED) / math.log(1 - meet))
-    return [sum(1 << int(b) for b in draw.choice(bits, width, replace=False)) for _ in range(number)]
+    draw, masks = np.random.default_rng(9), []
+    while len(masks) < number:
+        rotation = masks[-1][0] + 1 if masks else 0
+        order = draw.permutation(bits)
+        masks += [(rotation, sum(1 << int(b) for b in order[at : at + width])) for at in range(0, bits - width + 1, width)]
+    return masks[:number]
+
 
+def bit_codes(x: np.ndarray, centre: np.ndarray, projections: list[np.ndarray]) -> np.ndarray:
+    """A row for each vector, with its bits by each rotation as a number."""
+    bits = [(x - centre) @ projection > 0 for projection in projections]
+    return np.stack([(b.astype(np.uint64) << np.arange(b.shape[1], dtype=np.uint64)).sum(axis=1, dtype=np.uint64) for b in bits], axis=1)
 
-def block_links(x: np.ndarray, codes: np.ndarray, copies: np.ndarray, own: np.ndarray, table: int, masks: np.ndarray, cosine: float, across: bool):
+
+def block_links(x: np.ndarray, codes: np.ndarray, copies: np.ndarray, own: np.ndarray, table: int, masks: list[tuple[int, int]], cosine: float, across: bool):
     """(number of linked vectors of each vector, links that join the same groups as all links do).
 
     A pair that an earlier table has too is counted there. ``across``: only pairs of two tiles count here.
@@ -71,11 +85,11 @@ def block_links(x: np.ndarray, codes: np.ndarray, copies: np.ndarray, own: np.nd
     for a in range(0, len(x), 256):
         i, j = np.nonzero(x[a : a + 256] @ x.T >= cosine)
         i += a
-        differ = codes[i] ^ codes[j]
         use = (i != j) & ((own[i] != own[j]) | (not across))
-        for mask in masks[:table]:
-            use &= (differ & mask) != 0
         i, j = i[use], j[use]
+        for rotation, mask in masks[:table]:
+            use = ((codes[i, rotation] ^ codes[j, rotation]) & np.uint64(mask)) != 0
+            i, j = i[use], j[use]
         np.add.at(n, i, copies[j])
         cuts = np.flatnonzero(np.diff(i)) + 1
         for row, found in zip(i[np.concatenate([[0], cuts])] if len(i) else [], np.split(j, cuts)):
@@ -110,27 +124,29 @@ def vector_groups(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     n, size = classes.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
     sample = classes.orderBy(F.xxhash64("node")).limit(SAMPLE).select("embedding").toArrow().column(0).combine_chunks()
     x = unit_vectors(sample, size) if n else np.eye(size)
-    centre, projection = learn_rotation(x)
-    masks = np.array(table_masks(n, projection.shape[1], cosine), np.uint64)
+    masks = table_masks(n, min(size, BITS), cosine)
+    centre, projections = learn_rotations(x, masks[-1][0] + 1)
 
     def encode(batches):
         for batch in batches:
-            bits = (unit_vectors(batch.column(1), size) - centre) @ projection > 0
-            codes = (bits.astype(np.uint64) << np.arange(bits.shape[1], dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
-            keys = [row.view(np.int64) for row in codes[:, None] & masks]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(codes.view(np.int64)), pa.array(keys, pa.list_(pa.int64()))], ["node", "code", "keys"])
+            codes = bit_codes(unit_vectors(batch.column(1), size), centre, projections)
+            keys = codes[:, [rotation for rotation, _ in masks]] & np.array([mask for _, mask in masks], np.uint64)
+            lists = [pa.array(list(rows.view(np.int64)), pa.list_(pa.int64())) for rows in (codes, keys)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *lists], ["node", "codes", "keys"])
 
-    codes = stored(classes.select("node", "embedding").mapInArrow(encode, "node long, code long, keys array<long>"))
+    codes = stored(classes.select("node", "embedding").mapInArrow(encode, "node long, codes array<long>, keys array<long>"))
     places = codes.join(classes.select("node", "label"), "node").select("node", "label", F.posexplode("keys").alias("table", "key"))
     places = in_tiles(places.withColumn("_one", F.lit(1)), ["label", "table", "key"], "node", "_one", TILE_VECTORS)
 
+    def codes_in(block: pa.Table) -> np.ndarray:
+        return block.column("codes").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, len(projections))
+
     def links(block: pa.Table) -> pa.Table:
         if block.num_rows < 2:
             return empty
         node = block.column("node").to_numpy()
         found, joined = block_links(
-            unit_vectors(block.column("embedding").combine_chunks(), size), block.column("code").to_numpy().view(np.uint64),
+            unit_vectors(block.column("embedding").combine_chunks(), size), codes_in(block),
             block.column("copies").to_numpy(), block.column("own_tile").to_numpy(), block.column("table")[0].as_py(), masks, cosine,
             block.column("tile")[0].as_py() != block.column("other")[0].as_py())
         some = np.flatnonzero(found)
@@ -140,7 +156,7 @@ def vector_groups(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
             "to": pa.array([None] * len(some) + node[ends[:, 1]].tolist(), pa.int64())})
 
     empty = pa.table({"node": pa.array([], pa.int64()), "n": pa.array([], pa.int64()), "to": pa.array([], pa.int64())})
-    met = places.join(codes.select("node", "code"), "node").join(classes.select("node", "copies", "embedding"), "node")
+    met = places.join(codes.select("node", "codes"), "node").join(classes.select("node", "copies", "embedding"), "node")
     found = stored(met.groupBy("label", "table", "key", "tile", "other").applyInArrow(links, "node long, n long, to long"))
     components = connected_components(found.select("node", "to")).withColumnRenamed("node", "_node")
     counts = found.groupBy("node").agg(F.sum("n").alias("n"))

@@ -25,6 +25,23 @@ def test_vector_links_equal_all_pairs(spark):
     assert vector_dedup.vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+def test_few_pairs_are_missed_in_large_tables():
+    rng = np.random.default_rng(6)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    x = unit(rng.normal(size=(6000, 64)))
+    off = rng.normal(size=x.shape)
+    y = 0.93 * x + np.sqrt(1 - 0.93**2) * unit(off - (off * x).sum(1, keepdims=True) * x)
+    for n in (10**5, 10**8):
+        masks = vector_dedup.table_masks(n, 64, 0.93)
+        rotations = vector_dedup.learn_rotations(x, masks[-1][0] + 1)
+        differ = vector_dedup.bit_codes(x, *rotations) ^ vector_dedup.bit_codes(y, *rotations)
+        missed = np.all([(differ[:, rotation] & np.uint64(mask)) != 0 for rotation, mask in masks], axis=0)
+        assert missed.mean() < 0.015
+
+
 def arc(version, blocks):
     body = f"{version} 0 test\n{' '.join(archives.FIELDS[version])}\n".encode()
     more = " 200 - - 0 x.arc" if version == "2" else ""
