@@ -7,6 +7,7 @@ all texts in it, and a text belongs to the prototype with the largest cosine.
 
 from __future__ import annotations
 
+import sys
 from functools import cache
 
 import numpy as np
@@ -26,9 +27,9 @@ DIMENSIONS = 1024
 
 @cache
 def _codes() -> np.ndarray:
-    """Code of each character up to U+FFFF; higher letters count as the last one."""
-    codes = np.zeros(1 << 16, np.uint8)
-    for point in range(1 << 16):
+    """Code of each character."""
+    codes = np.zeros(sys.maxunicode + 1, np.uint8)
+    for point in range(len(codes)):
         letter = chr(point)
         if letter.isalpha():
             small = letter.lower()[0]
@@ -49,7 +50,7 @@ def gram_vectors() -> np.ndarray:
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray] | None:
     """Distinct n-grams of a whole text and how often each occurs, or None for a text without a letter."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    codes = _codes()[np.minimum(points, 0xFFFF)].astype(np.int64)
+    codes = _codes()[points].astype(np.int64)
     if not codes.any():
         return None
     codes = np.concatenate([[0], codes[(codes > 0) | (np.roll(codes, 1) > 0)], [0]])  # one gap between words

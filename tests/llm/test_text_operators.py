@@ -182,6 +182,12 @@ def test_languages_on_held_out_rows(corpus, odd, empty):
     assert language_id.identify_languages(empty).count() == 0
 
 
+def test_letters_beyond_the_first_plane_count():
+    for text in ("\U0001e900\U0001e901 \U0001e902", "\U00020000\U00020001"):  # Adlam and rare ideographs
+        assert len(language_id.gram_counts(text)[0]) >= 2
+    assert language_id.gram_counts("\U0001f600 1") is None
+
+
 def test_licences_in_other_spellings(spark, odd, empty):
     isc = dict(licences.KNOWN_LICENCES)["ISC"]
     texts = ["RELEASED under the MIT licence!", f"Copyright (c) 2020 Nobody\n\n{isc.replace(',', ' ,')}", "x\nreleased under the  MIT License\ny", "MIT"]
