@@ -61,13 +61,13 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         at = end
 
 
-def scan_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Words of a slice of texts. fold_case: A-Z count as a-z."""
+def scan_words(texts: pa.Array, fold_case: bool = False, gaps: np.ndarray = _SPACE) -> Words:
+    """Words of a slice of texts. fold_case: A-Z count as a-z. gaps: for each byte, whether it lies between words."""
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     body = texts.buffers()[2]
     data = np.frombuffer(body, np.uint8)[offsets[0] : offsets[-1]] if body else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
-    ink = ~_SPACE[data]
+    ink = ~gaps[data]
     begins, closes = ink.copy(), ink.copy()
     begins[1:] &= ~ink[:-1]
     closes[:-1] &= ~ink[1:]
