@@ -29,6 +29,15 @@ PIECES_PER_TASK = 50_000
 REMEMBERED_WORDS = 500_000
 
 
+def rank_tokenizer(folder: str, name: str):
+    """The vocabulary ``<name>.tiktoken``; strings of special tokens are plain text to it."""
+    import tiktoken
+
+    with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 class Tokenizer:
     """Ids of whole texts as little-endian 32-bit numbers, remembering those of frequent words."""
 
@@ -36,14 +45,11 @@ class Tokenizer:
     _runs = re.compile(r"\s (?:\s|$)")
 
     def __init__(self, folder: str, name: str):
-        import tiktoken
         import tokenizers
 
         self.exact = tokenizers.Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
         self.special = [t.content for t in self.exact.get_added_tokens_decoder().values()]
-        with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.words = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.words = rank_tokenizer(folder, name)
         self.known: dict[str, bytes] = {}
 
     def _plain(self, text: str) -> bytes:
