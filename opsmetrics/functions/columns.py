@@ -63,9 +63,11 @@ def json_int(payload: Column | str, key: str) -> Column:
     as 123.
     """
     p = _col(payload)
-    # Spark's parser stops at the end of the first value; as the only item of an array, text after it is an error.
-    alone = F.json_array_length(F.concat(F.lit("["), p, F.lit("]"))) == 1
-    is_object = F.json_object_keys(p).isNotNull() & alone & F.endswith(F.rtrim(p, F.lit(" \t\r\n")), F.lit("}"))
+    # Only from_json can refuse single quotes and control characters. It stops at the end of the first value; as the
+    # only item of an array, text after it is an error.
+    strict = {"allowSingleQuotes": "false", "allowUnquotedControlChars": "false"}
+    items = F.from_json(F.concat(F.lit("["), p, F.lit("]")), f"array<struct<`{key}`:string>>", strict)
+    is_object = (F.size(items) == 1) & F.endswith(F.rtrim(p, F.lit(" \t\r\n")), F.lit("}"))
     return F.when(is_object, parse_int32(F.get_json_object(p, f"$.{key}")))
 
 

@@ -62,12 +62,17 @@ ENRICHED_COLUMNS = (
 )
 
 
-def in_window(df: DataFrame, col: str, start: dt.date, end: dt.date) -> DataFrame:
-    """Rows whose ``col`` lies in ``[start, end]``; a literal range, so it prunes partitions and row groups."""
+def in_window(df: DataFrame, col: str, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """Rows whose ``col`` lies in ``[start, end]``; a literal range, so it prunes partitions and row groups.
+
+    Without ``start`` and ``end`` all rows.
+    """
+    if start is None and end is None:
+        return df
     return df.filter(F.col(col).between(F.lit(start), F.lit(end)))
 
 
-def active_operator_ids(tracking: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def active_operator_ids(tracking: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
     """Distinct scan user ids with a non-empty (blank counts) operator tag on some window scan."""
     return (
         in_window(tracking, "biz_date", start, end)
@@ -93,15 +98,17 @@ def resolve_scans(tracking: DataFrame, start: dt.date, end: dt.date, rules: Rule
     return with_resolved_driver(admitted)
 
 
-def scan_candidates(tracking: DataFrame, start: dt.date, end: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Window scans that ``resolve_scans`` keeps once their user is admitted."""
+def scan_candidates(
+    tracking: DataFrame, start: dt.date | None, end: dt.date | None, rules: Rules = DEFAULT_RULES, more: tuple[str, ...] = ()
+) -> DataFrame:
+    """Window scans that ``resolve_scans`` keeps once their user is admitted, with ``more`` of their columns if asked."""
     return in_window(tracking, "biz_date", start, end).filter(
         F.col("status").isin(*rules.scan_statuses)
         & (F.col("region_code") == rules.region)
         & (F.col("tz_type") == rules.tz_type)
         & F.col("content_station_id").isNotNull()
         & F.col("user_id").isNotNull()
-    ).select("shipment_id", "user_id", "operator", "status", "content_station_id", "biz_date")
+    ).select("shipment_id", "user_id", "operator", "status", "content_station_id", "biz_date", *more)
 
 
 def with_resolved_driver(scans: DataFrame) -> DataFrame:

@@ -73,8 +73,8 @@ def audit_changes(
 
 
 def driver_attribute_change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Change audit over the whole daily driver roster."""
-    return _audit_once(read_table(spark, source_dir, "driver_days"))
+    """Change audit over the whole daily driver roster, with all columns that it has."""
+    return _audit_once(read_table(spark, source_dir, "driver_days", extra=True))
 
 
 def _audit_once(table: DataFrame) -> DataFrame:
@@ -117,7 +117,15 @@ def agency_transfer_history_from_days(spark: SparkSession, source_dir: str) -> D
 
 def driver_day_duplicate_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every roster row with ``is_duplicate`` = 1 when its (day, driver) key repeats."""
-    return flag_duplicates(read_table(spark, source_dir, "driver_days"), ROSTER_KEY)
+    return flag_duplicates(read_table(spark, source_dir, "driver_days", extra=True), ROSTER_KEY)
+
+
+def driver_day_duplicate_flags_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every roster row with ``is_duplicate`` = 1 when its (day, driver) key repeats within the load of its ``updated_at``.
+
+    A driver-day that a later load brings again is no duplicate: it tells which load itself was faulty.
+    """
+    return flag_duplicates(read_table(spark, source_dir, "driver_days", extra=True), ("updated_at", *ROSTER_KEY))
 
 
 def driver_day_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -38,6 +38,10 @@ SCHEMAS: dict[str, str] = {
     "user_snapshots": (
         "user_id BIGINT, status INT, biz_date DATE, registration_timestamp BIGINT, is_backend_created INT"
     ),
+    # Snapshots of earlier days; no day is in both tables.
+    "user_snapshot_archive": (
+        "user_id BIGINT, status INT, biz_date DATE, registration_timestamp BIGINT, is_backend_created INT"
+    ),
     # Marketplace order items, all history.
     "order_items": (
         "buyer_id BIGINT, order_id BIGINT, create_timestamp BIGINT, is_excluded INT, biz_date DATE"

@@ -39,12 +39,18 @@ def check_schema(spark: SparkSession, path: str, name: str, every_file: bool = F
             )
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str, check: bool = True) -> DataFrame:
-    """Read table ``name`` from ``source_dir`` with its declared schema."""
+def read_table(spark: SparkSession, source_dir: str, name: str, check: bool = True, extra: bool = False) -> DataFrame:
+    """Read table ``name`` from ``source_dir`` with its declared schema.
+
+    ``extra``: columns that aren't declared follow the declared ones, with the types that the files have.
+    """
     path = table_path(source_dir, name)
     if check:
         check_schema(spark, path, name)
-    return spark.read.schema(schema_of(name)).parquet(path)
+    if not extra:
+        return spark.read.schema(schema_of(name)).parquet(path)
+    table, declared = spark.read.parquet(path), schema_of(name).names
+    return table.select(*declared, *[f"`{c}`" for c in table.columns if c not in declared])
 
 
 class SourceTables:
