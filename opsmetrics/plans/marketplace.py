@@ -90,7 +90,8 @@ def eligible_facts(sales: DataFrame, eligible: DataFrame, min_year: int) -> Data
     )
 
 
-def _with_new_buyer_flag(facts: DataFrame, first_orders: DataFrame) -> DataFrame:
+def with_new_buyer_flag(facts: DataFrame, first_orders: DataFrame) -> DataFrame:
+    """Sales facts with ``_is_new``: was this sale at exactly the buyer's first order time?"""
     fo = first_orders.select(F.col("user_id").alias("_fo_user"), F.col("create_time").cast("double").alias("_fo_time"))
     joined = facts.join(fo, (F.col("userid") == F.col("_fo_user")) & (F.col("create_time") == F.col("_fo_time")), "left")
     return joined.withColumn("_is_new", F.col("_fo_user").isNotNull())
@@ -111,7 +112,7 @@ def daily_buyers_sellers_of(sales: DataFrame, first_orders: DataFrame, eligible:
     A buyer is new on a day when one of their sales that day has exactly their
     first order time.
     """
-    flagged = _with_new_buyer_flag(eligible_facts(sales, eligible, min_year), first_orders)
+    flagged = with_new_buyer_flag(eligible_facts(sales, eligible, min_year), first_orders)
     return count_distinct_by(flagged, ["biz_date"], buyer_seller_specs())
 
 
@@ -268,7 +269,7 @@ def approx_daily_buyers_sellers(spark: SparkSession, source_dir: str, run_date=N
     src = MarketplaceSources.load(spark, source_dir)
     day = as_date(run_date, DEFAULT_RUN_DATE)
     facts = eligible_facts(unified_sales(src.market_sales, src.digital_sales), eligible_users_of(src.user_snapshots, day), min_year)
-    flagged = _with_new_buyer_flag(facts, first_order_times_of(src.order_items, src.digital_orders))
+    flagged = with_new_buyer_flag(facts, first_order_times_of(src.order_items, src.digital_orders))
     return approx_count_distinct_by(flagged, ["biz_date"], buyer_seller_specs()).select(
         "biz_date", "daily_new_buyer", "daily_buyer", "daily_seller"
     )

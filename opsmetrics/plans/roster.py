@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from opsmetrics.operators.graph import shared_value_components
 from opsmetrics.operators.history import change_flag, ever_flags, previous_values
+from opsmetrics.operators.keys import ascending_nulls_last
 from opsmetrics.operators.quality import duplicate_groups, flag_duplicates
+from opsmetrics.operators.spells import spells
 from opsmetrics.plans.last_mile import LastMileRun
 from opsmetrics.sources.sinks import stored
 from opsmetrics.sources.tables import read_table
@@ -33,6 +35,8 @@ AUDIT_ATTRIBUTES: tuple[tuple[str, str], ...] = (
 )
 AUDIT_FLAGS = tuple(flag for _, flag in AUDIT_ATTRIBUTES)
 ROSTER_KEY = ("status_date", "driver_id")
+# Attributes whose changes start a new period of the roster history.
+HISTORY_ATTRIBUTES = ("driver_name", "agency", "fms_vehicle_type", "station_name", "driver_status", "driver_group_name")
 
 
 def default_order(columns: Sequence[str], entity: str = "driver_name") -> list[str]:
@@ -128,6 +132,27 @@ def driver_day_duplicate_flags_by_batch(spark: SparkSession, source_dir: str) ->
     return flag_duplicates(read_table(spark, source_dir, "driver_days", extra=True), ("updated_at", *ROSTER_KEY))
 
 
+def roster_history(roster: DataFrame, attributes: Sequence[str] = HISTORY_ATTRIBUTES) -> DataFrame:
+    """One row per driver and period of unchanged ``attributes``, for lookups by day.
+
+    Of several rows of a driver and day the one loaded last counts (a NULL load time is the earliest), then the
+    first one by the other columns in table order, NULLs last. ``valid_to`` is the start of the driver's next
+    period, NULL for the last one; days without a row end no period. NULL equals NULL.
+    """
+    loaded = F.col("updated_at")
+    others = [c for c in roster.columns if c not in (*ROSTER_KEY, "updated_at")]
+    latest_first = F.struct(loaded.isNull().alias("unknown"), (-F.unix_micros(loaded)).alias("age"), ascending_nulls_last(*others).alias("row"))
+    days = roster.groupBy(*ROSTER_KEY).agg(F.min(latest_first).alias("first")).select(*ROSTER_KEY, *[f"first.row.{a}" for a in attributes])
+    periods = spells(days, "driver_id", F.trunc("status_date", "month"), ["status_date"], attributes)
+    return periods.select(
+        "driver_id", F.col("start.status_date").alias("valid_from"), F.col("next_start.status_date").alias("valid_to"), *attributes)
+
+
+def driver_roster_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily roster as periods of unchanged driver attributes."""
+    return roster_history(read_table(spark, source_dir, "driver_days"))
+
+
 def driver_day_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated (day, driver) keys with their row and distinct-row counts."""
     return duplicate_groups(read_table(spark, source_dir, "driver_days"), ROSTER_KEY)

@@ -81,6 +81,30 @@ SELECT *, CASE WHEN COUNT(*) OVER (PARTITION BY status_date, driver_id) > 1 THEN
 FROM driver_days
 """
 
+DRIVER_DAY_DUPLICATE_FLAGS_BY_BATCH = """
+SELECT *, CASE WHEN COUNT(*) OVER (PARTITION BY updated_at, status_date, driver_id) > 1 THEN 1 ELSE 0 END AS is_duplicate
+FROM driver_days
+"""
+
+DRIVER_ROSTER_HISTORY = """
+WITH latest AS (
+    SELECT *, (driver_name, agency, fms_vehicle_type, station_name, driver_status, driver_group_name) AS attributes
+    FROM driver_days
+    QUALIFY row_number() OVER (
+        PARTITION BY driver_id, status_date
+        ORDER BY updated_at DESC NULLS LAST, driver_name NULLS LAST, agency NULLS LAST, fms_vehicle_type NULLS LAST,
+            station_name NULLS LAST, parcel_hub NULLS LAST, driver_status NULLS LAST, driver_group_name NULLS LAST, shift_code NULLS LAST
+    ) = 1
+), first_days AS (
+    SELECT * FROM latest
+    WINDOW w AS (PARTITION BY driver_id ORDER BY status_date)
+    QUALIFY row_number() OVER w = 1 OR attributes IS DISTINCT FROM lag(attributes) OVER w
+)
+SELECT driver_id, status_date AS valid_from, lead(status_date) OVER (PARTITION BY driver_id ORDER BY status_date) AS valid_to,
+    driver_name, agency, fms_vehicle_type, station_name, driver_status, driver_group_name
+FROM first_days
+"""
+
 DRIVER_DAY_DUPLICATE_GROUPS = """
 SELECT status_date, driver_id, CAST(SUM(copies) AS BIGINT) AS n_rows, COUNT(*) AS n_distinct_rows
 FROM (
@@ -116,5 +140,7 @@ QUERIES = {
     "driver_change_counts": DRIVER_CHANGE_COUNTS,
     "agency_transfer_history_from_days": AGENCY_TRANSFER_HISTORY_FROM_DAYS,
     "driver_day_duplicate_flags": DRIVER_DAY_DUPLICATE_FLAGS,
+    "driver_day_duplicate_flags_by_batch": DRIVER_DAY_DUPLICATE_FLAGS_BY_BATCH,
+    "driver_roster_history": DRIVER_ROSTER_HISTORY,
     "driver_day_duplicate_groups": DRIVER_DAY_DUPLICATE_GROUPS,
 }

@@ -19,11 +19,12 @@ def test_last_path_id(spark):
 
 
 def test_json_int(spark):
-    # Payloads are made up for the test; the truncated one is deliberately broken JSON.
+    # Payloads are made up for the test; the truncated one and the last two are deliberately broken JSON.
     df = one_col(spark, ['{"pre_driver_id": 7}', "{}", '{"pre_driver_id": "123"}', '{"pre_driver_id": null}',
-                         '{"pre_driver_id": 12, "remark": "cut', '{"pre_driver_id": 1.5}', None, "[1]"])
+                         '{"pre_driver_id": 12, "remark": "cut', '{"pre_driver_id": 1.5}', None, "[1]",
+                         "{'pre_driver_id': 7}", '{"pre_driver_id": 7, "remark": "a\tb"}'])
     got = [r[0] for r in df.select(C.json_int("s", "pre_driver_id")).collect()]
-    assert got == [7, None, 123, None, None, None, None, None]
+    assert got == [7, None, 123, None, None, None, None, None, None, None]
 
 
 def test_whitespace_rules(spark):

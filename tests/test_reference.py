@@ -2,7 +2,7 @@
 
 import pytest
 
-from opsmetrics.plans import jobs, last_mile, marketplace, roster, scan_quality
+from opsmetrics.plans import jobs, kpi_history, last_mile, marketplace, parcels, retention, roster, scan_quality
 from opsmetrics.plans.sql import REFERENCE_SQL
 from tests.compare import assert_same
 
@@ -52,6 +52,13 @@ JOBS = {
     "productivity_day_upsert": jobs.productivity_day_upsert,
     "scan_arrival_lag": scan_quality.scan_arrival_lag,
     "driver_identity_clusters": roster.driver_identity_clusters,
+    "driver_day_duplicate_flags_by_batch": roster.driver_day_duplicate_flags_by_batch,
+    "driver_roster_history": roster.driver_roster_history,
+    "parcel_custody_history": parcels.parcel_custody_history,
+    "first_attempt_delivery_rates": parcels.first_attempt_delivery_rates,
+    "rolling_active_users": retention.rolling_active_users,
+    "buyer_cohort_retention": retention.buyer_cohort_retention,
+    "daily_kpi_history_by_run": kpi_history.daily_kpi_history_by_run,
 }
 
 
@@ -60,7 +67,10 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same(JOBS[name](spark, sf001), REFERENCE_SQL[name], sf001)
 
 
-@pytest.mark.parametrize("name", ["driver_attribute_change_audit", "daily_marketplace_kpis", "first_order_times"])
+@pytest.mark.parametrize("name", [
+    "driver_attribute_change_audit", "daily_marketplace_kpis", "first_order_times", "driver_day_duplicate_flags_by_batch", "driver_roster_history",
+    "parcel_custody_history", "first_attempt_delivery_rates", "rolling_active_users", "buyer_cohort_retention", "daily_kpi_history_by_run",
+])
 def test_matches_reference_sql_on_odd_rows(spark, name):
     import os
 
