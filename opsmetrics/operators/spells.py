@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from opsmetrics.sources.sinks import stored
+
 
 def _same(a: str, b: str, columns: Sequence[str]) -> Column:
     """Whether two structs agree in all columns; NULL equals NULL."""
@@ -36,7 +38,7 @@ def spells(
         F.col(key).alias("k"), segment.alias("s"), F.struct(*values).alias("value"), place.alias("start"),
         F.struct(*(last or order_by[:1])).alias("end"))
 
-    # Runs within a segment. All steps up to the join share the partitioning by key and segment.
+    # Runs within a segment, in one shuffle. Two steps read them, so they are written once.
     inside = Window.partitionBy("k", "s").orderBy("start")
     marked = rows.withColumn("before", F.lag(F.struct("value")).over(inside))
     changed = F.col("before").isNull() | ~F.col("before.value").eqNullSafe(F.col("value"))
@@ -45,7 +47,7 @@ def spells(
         .groupBy("k", "s", "run").agg(
             F.min("start").alias("start"), F.max(F.struct("start", "end"))["end"].alias("end"), F.first("value").alias("value")))
     follow = Window.partitionBy("k", "s").orderBy("run")
-    runs = runs.withColumn("next_start", F.lead("start").over(follow))
+    runs = stored(runs.withColumn("next_start", F.lead("start").over(follow)))
 
     # One row per segment: does its first run go on from the segment before, and where does the next spell start?
     run = F.struct("run", "start", "end", "value", "next_start")

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsmetrics.plans.marketplace import (
-    _with_new_buyer_flag,
     eligible_facts,
     eligible_users_of,
     first_order_times_of,
     unified_sales,
+    with_new_buyer_flag,
 )
 from opsmetrics.rules import DEFAULT_MIN_YEAR, DEFAULT_RUN_DATE, as_date
 from opsmetrics.sources.sinks import checkpoint_dir
@@ -75,7 +75,7 @@ def daily_buyers_sellers(
         stream_table(spark, source_dir, "market_sales", max_files_per_trigger),
         stream_table(spark, source_dir, "digital_sales", max_files_per_trigger),
     )
-    flagged = _with_new_buyer_flag(eligible_facts(sales, eligible, min_year), first_orders)
+    flagged = with_new_buyer_flag(eligible_facts(sales, eligible, min_year), first_orders)
     # One (kind, id) row per counted item: each sale gives a buyer, a seller and maybe a new buyer.
     items = flagged.select(
         "biz_date",
