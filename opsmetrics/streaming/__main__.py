@@ -21,9 +21,11 @@ STREAMS = {
     "resolved_scans": scans.resolved_scans,
     "station_daily_deliveries": scans.station_daily_deliveries,
     "driver_productivity": scans.driver_productivity,
+    "handover_counts": scans.handover_counts,
     "daily_active_users": marketplace.daily_active_users,
     "daily_buyers_sellers": marketplace.daily_buyers_sellers,
     "agency_change_events": roster.agency_change_events,
+    "driver_change_audit": roster.driver_change_audit,
 }
 
 

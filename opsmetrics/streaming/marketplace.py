@@ -44,7 +44,7 @@ def daily_active_users(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Distinct eligible active users per day; repeated activity rows never add to a count."""
-    root = root or stream_root(spark, "daily_active_users", source_dir, run_date)
+    root = stream_root(spark, "daily_active_users", source_dir, as_date(run_date, DEFAULT_RUN_DATE), root=root)
     eligible = _eligible_once(spark, source_dir, run_date)
     activity = stream_table(spark, source_dir, "daily_active", max_files_per_trigger)
     counts = (
@@ -65,7 +65,7 @@ def daily_buyers_sellers(
     root: str | None = None, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Daily distinct new buyers, buyers and sellers from the marketplace and digital sale streams."""
-    root = root or stream_root(spark, "daily_buyers_sellers", source_dir, run_date, min_year)
+    root = stream_root(spark, "daily_buyers_sellers", source_dir, as_date(run_date, DEFAULT_RUN_DATE), min_year, root=root)
     eligible = _eligible_once(spark, source_dir, run_date)
     checkpoint_dir(spark)
     first_orders = first_order_times_of(

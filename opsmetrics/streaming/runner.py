@@ -45,18 +45,29 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_
 
 # Version of the streams' plans and state layout. Raise it when a change makes old checkpoints
 # incompatible; streams then start from empty state in a new folder instead of failing on the old one.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
-def stream_root(spark: SparkSession, query: str, source_dir: str, *parameters) -> str:
-    """Folder of one stream's checkpoint and tables, under the session's shared checkpoint folder.
+def stream_root(spark: SparkSession, query: str, source_dir: str, *parameters, root: str | None = None) -> str:
+    """Folder of one stream's checkpoint and tables, by default under the session's shared checkpoint folder.
 
     One folder per query, state version, source folder and parameters (window, run date, rules), so
-    rerunning the same query resumes where it stopped and another window starts from empty state.
+    rerunning the same query resumes where it stopped and another window starts from empty state. A ``root``
+    given by the caller notes what it was first used for; using it for anything else is an error.
     """
-    key = "|".join([source_dir.rstrip("/"), *map(str, parameters)])
-    digest = hashlib.sha1(key.encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{query}-v{STATE_VERSION}-{digest}"
+    purpose = "|".join([f"{query}-v{STATE_VERSION}", source_dir.rstrip("/"), *map(str, parameters)])
+    if root is None:
+        digest = hashlib.sha1(purpose.encode()).hexdigest()[:12]
+        return f"{checkpoint_dir(spark).rstrip('/')}/streams/{query}-v{STATE_VERSION}-{digest}"
+    schema, path = "purpose STRING", f"{root.rstrip('/')}/purpose"
+    noted = spark.createDataFrame([(purpose,)], schema).coalesce(1).write
+    noted.mode("ignore").parquet(path)
+    found = spark.read.schema(schema).parquet(path).first()
+    if found is None:  # a run stopped before it had written the note
+        noted.mode("overwrite").parquet(path)
+    elif found.purpose != purpose:
+        raise ValueError(f"{root} holds the state of {found.purpose}, not of {purpose}")
+    return root
 
 
 def run_until_caught_up(writer: DataStreamWriter, root: str) -> None:
@@ -103,7 +114,8 @@ class BatchLog:
     def write(self, df: DataFrame, batch_id: int) -> None:
         writer = df.select(*self.columns).write.mode("overwrite")
         if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
+            # Rows of a folder together, large ones split by size: few files, however many tasks made them.
+            writer = df.select(*self.columns).hint("rebalance", *self.partition_by).write.mode("overwrite").partitionBy(*self.partition_by)
         writer.parquet(f"{self.path}/{BATCH}={batch_id}")
 
     def read(self, upto: int | None = None, only: int | None = None, before: int | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ report over the whole log.
 * ``station_daily_deliveries`` / ``driver_productivity`` - recompute only the
   (day, station) keys or days that a batch touched, from the released scans of
   those days; handover credit also follows drivers first seen in the batch.
+* ``handover_counts`` - that credit alone.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opsmetrics.plans.last_mile import (
+    HANDOVER_COUNTS,
     earliest_handovers,
     enrich_scans,
     handover_counts_of,
@@ -62,6 +64,7 @@ RESOLVED_SCHEMA = "shipment_id BIGINT, driver_id BIGINT, status INT, content_sta
 HANDOVER_ROW_SCHEMA = "shipment_id BIGINT, status INT, ctime BIGINT, pre_driver_id INT, biz_date DATE"
 FIRST_HANDOVER_SCHEMA = "biz_date DATE, shipment_id BIGINT, status INT, first_feeding_time TIMESTAMP, pre_driver_id INT"
 STATION_SCHEMA = "status_date DATE, station_id INT, drivers BIGINT, assigned BIGINT, delivered BIGINT, bulky_delivered BIGINT"
+HANDOVER_COUNT_SCHEMA = "fed_date DATE, driver_id BIGINT, driver_name STRING, " + ", ".join(f"{c} BIGINT" for c in HANDOVER_COUNTS)
 USER_SCHEMA = "user_id BIGINT"
 DRIVER_SCHEMA = "driver_id BIGINT"
 DAY_SCHEMA = "status_date DATE"
@@ -101,7 +104,7 @@ def scan_dedup(
     Spark keeps the rows seen so far in its state store; the file sink's commit
     log makes each batch's output visible exactly once.
     """
-    root = root or stream_root(spark, "scan_dedup", source_dir)
+    root = stream_root(spark, "scan_dedup", source_dir, root=root)
     scans = stream_table(spark, source_dir, "tracking", max_files_per_trigger)
     writer = scans.dropDuplicates().writeStream.format("parquet").option("path", f"{root}/sink")
     run_until_caught_up(writer, root)
@@ -117,7 +120,7 @@ def first_handovers(
 ) -> DataFrame:
     """First handover per (day, shipment, status), kept current by a streaming min."""
     start, end = _window(start, end)
-    root = root or stream_root(spark, "first_handovers", source_dir, start, end, rules)
+    root = stream_root(spark, "first_handovers", source_dir, start, end, rules, root=root)
     rows = handover_rows(stream_table(spark, source_dir, "tracking", max_files_per_trigger), start, end, rules)
     sink = BatchLog(spark, f"{root}/sink", FIRST_HANDOVER_SCHEMA)
     sink.ensure()
@@ -173,7 +176,7 @@ def resolved_scans(
 ) -> DataFrame:
     """Delivery and handover scans with resolved driver ids, appended as they become admissible."""
     start, end = _window(start, end)
-    root = root or stream_root(spark, "resolved_scans", source_dir, start, end, rules)
+    root = stream_root(spark, "resolved_scans", source_dir, start, end, rules, root=root)
     admission = ScanAdmission(spark, root, start, end, rules)
     run_batches(stream_table(spark, source_dir, "tracking", max_files_per_trigger), root, admission.step)
     return admission.resolved.read().select(*admission.resolved.columns)
@@ -188,7 +191,7 @@ def station_daily_deliveries(
 ) -> DataFrame:
     """Per-station daily drivers and distinct parcels, updated for the (day, station) keys each batch touches."""
     start, end = _window(start, end)
-    root = root or stream_root(spark, "station_daily_deliveries", source_dir, start, end, rules)
+    root = stream_root(spark, "station_daily_deliveries", source_dir, start, end, rules, root=root)
     src = _lookups(spark, source_dir, rules)
     admission = ScanAdmission(spark, root, start, end, rules)
     sink = BatchLog(spark, f"{root}/sink", STATION_SCHEMA)
@@ -212,52 +215,96 @@ def station_daily_deliveries(
     return latest_per_key(sink, ["status_date", "station_id"])
 
 
+class HandoverCredit:
+    """Credit for handovers, recomputed for the days on which a batch may change it.
+
+    ``handovers`` holds the handover scans by day, ``scanned`` each driver in the batch whose released scans
+    first showed them. A day's credit changes when it gets a handover scan, as an earlier one moves the
+    parcel to another driver, and when a driver whom its handovers name is seen for the first time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, src: SourceTables, start: dt.date, end: dt.date, rules: Rules):
+        self.src, self.start, self.end, self.rules = src, start, end, rules
+        self.handovers = BatchLog(spark, f"{root}/handovers", HANDOVER_ROW_SCHEMA, ["biz_date"])
+        self.scanned = BatchLog(spark, f"{root}/scanned", DRIVER_SCHEMA)
+        for log in (self.handovers, self.scanned):
+            log.ensure()
+
+    def step(self, rows: DataFrame, released: DataFrame, batch_id: int) -> set[dt.date]:
+        """Log a batch's scans and newly seen drivers; return the days whose credit may have changed."""
+        self.handovers.write(handover_rows(rows, self.start, self.end, self.rules), batch_id)
+        seen = enrich_scans(released, self.src, self.rules).select("driver_id").distinct()
+        self.scanned.write(seen.join(self.scanned.read(before=batch_id), "driver_id", "left_anti"), batch_id)
+        days = set(_days_of(self.handovers.read(only=batch_id), "biz_date"))
+        new_drivers = self.scanned.read(only=batch_id).select(F.col("driver_id").alias("_new"))
+        if not new_drivers.isEmpty():
+            credited_late = self.handovers.read(upto=batch_id).join(
+                new_drivers, F.col("pre_driver_id").cast("long") == F.col("_new"), "left_semi"
+            )
+            days |= set(_days_of(credited_late, "biz_date"))
+        return days
+
+    def counts(self, days: list[dt.date], batch_id: int) -> DataFrame:
+        """Handover counts of whole ``days``, from all batches so far; other days' scans aren't read."""
+        firsts = earliest_handovers(self.handovers.read(upto=batch_id).filter(F.col("biz_date").isin(*days)))
+        return handover_counts_of(firsts, self.scanned.read(upto=batch_id).select("driver_id"), self.src, self.rules)
+
+
+def handover_counts(
+    spark: SparkSession, source_dir: str, start=None, end=None, rules: Rules = DEFAULT_RULES,
+    root: str | None = None, max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Parcels handed over per driver and day, replaced for the days whose credit each batch may change.
+
+    A driver who loses their last handover of a day to another one disappears from that day.
+    """
+    start, end = _window(start, end)
+    root = stream_root(spark, "handover_counts", source_dir, start, end, rules, root=root)
+    src = _lookups(spark, source_dir, rules)
+    admission = ScanAdmission(spark, root, start, end, rules)
+    credit = HandoverCredit(spark, root, src, start, end, rules)
+    counts = BatchLog(spark, f"{root}/counts", HANDOVER_COUNT_SCHEMA)
+    days_done = BatchLog(spark, f"{root}/count_days", "fed_date DATE")
+    for log in (counts, days_done):
+        log.ensure()
+
+    def step(rows: DataFrame, batch_id: int) -> None:
+        days = sorted(credit.step(rows, admission.step(rows, batch_id), batch_id))
+        if days:
+            counts.write(credit.counts(days, batch_id), batch_id)
+            days_done.write(spark.createDataFrame([(d,) for d in days], "fed_date DATE"), batch_id)
+
+    run_batches(stream_table(spark, source_dir, "tracking", max_files_per_trigger), root, step)
+    return latest_groups(counts, days_done, ["fed_date"])
+
+
 def driver_productivity(
     spark: SparkSession, source_dir: str, start=None, end=None, rules: Rules = DEFAULT_RULES,
     root: str | None = None, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Driver productivity per day, station and hub, recomputed for the days each batch touches.
 
-    A batch touches the days of the scans it releases and of the handover scans
-    it brings, and the days whose handovers name a driver first seen in it (a
-    handover only counts for a driver seen in the enriched scans of the window).
-    Each touched day is replaced as a whole, so rows whose counts changed are
-    retracted.
+    A batch touches the days of the scans it releases and those whose handover credit it may change. Each
+    touched day is replaced as a whole, so rows whose counts changed are retracted.
     """
     start, end = _window(start, end)
-    root = root or stream_root(spark, "driver_productivity", source_dir, start, end, rules)
+    root = stream_root(spark, "driver_productivity", source_dir, start, end, rules, root=root)
     src = _lookups(spark, source_dir, rules)
     admission = ScanAdmission(spark, root, start, end, rules)
-    handovers = BatchLog(spark, f"{root}/handovers", HANDOVER_ROW_SCHEMA, ["biz_date"])
-    scanned = BatchLog(spark, f"{root}/scanned", DRIVER_SCHEMA)
+    credit = HandoverCredit(spark, root, src, start, end, rules)
     report = BatchLog(spark, f"{root}/report", _productivity_schema(spark, src, rules))
     days_done = BatchLog(spark, f"{root}/report_days", DAY_SCHEMA)
-    for log in (handovers, scanned, report, days_done):
+    for log in (report, days_done):
         log.ensure()
 
     def step(rows: DataFrame, batch_id: int) -> None:
         released = admission.step(rows, batch_id)
-        handovers.write(handover_rows(rows, start, end, rules), batch_id)
-        seen = enrich_scans(released, src, rules).select("driver_id").distinct()
-        scanned.write(seen.join(scanned.read(before=batch_id), "driver_id", "left_anti"), batch_id)
-
-        days = set(_days_of(released, "biz_date")) | set(_days_of(handovers.read(only=batch_id), "biz_date"))
-        new_drivers = scanned.read(only=batch_id).select(F.col("driver_id").alias("_new"))
-        if not new_drivers.isEmpty():
-            # Handovers that already arrived now count for a driver first seen in this batch.
-            credited_late = handovers.read(upto=batch_id).join(
-                new_drivers, F.col("pre_driver_id").cast("long") == F.col("_new"), "left_semi"
-            )
-            days |= set(_days_of(credited_late, "biz_date"))
-        days = sorted(days)
+        days = sorted(credit.step(rows, released, batch_id) | set(_days_of(released, "biz_date")))
         if not days:
             return
         scans = admission.resolved.read(upto=batch_id).filter(F.col("biz_date").isin(*days))
-        firsts = earliest_handovers(handovers.read(upto=batch_id).filter(F.col("biz_date").isin(*days)))
-        credit = handover_counts_of(firsts, scanned.read(upto=batch_id).select("driver_id"), src, rules)
         parcels = parcels_by_driver(enrich_scans(scans.select(*admission.resolved.columns), src, rules), rules)
-        rows_out = productivity(parcels, credit, rules)
-        report.write(rows_out, batch_id)
+        report.write(productivity(parcels, credit.counts(days, batch_id), rules), batch_id)
         days_done.write(spark.createDataFrame([(d,) for d in days], DAY_SCHEMA), batch_id)
 
     run_batches(stream_table(spark, source_dir, "tracking", max_files_per_trigger), root, step)

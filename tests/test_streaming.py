@@ -117,6 +117,24 @@ def test_agency_change_events_stream(spark):
     _same(got, want)
 
 
+def test_driver_change_audit_stream_survives_a_replayed_batch(spark):
+    source, got = _run_in_two_parts(spark, stream_roster.driver_change_audit, ["driver_days"], replay_last=True)
+    _same(got, roster.driver_attribute_change_audit(spark, source))
+
+
+def test_handover_counts_stream_survives_a_replayed_batch(spark):
+    source, got = _run_in_two_parts(spark, stream_scans.handover_counts, ["tracking"], replay_last=True)
+    _same(got, last_mile.handover_counts(spark, source))
+
+
+def test_folder_of_another_window_is_refused(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="stream-root-")
+    stream_marketplace.daily_active_users(spark, sf0001, "2022-03-15", root=root)
+    assert stream_marketplace.daily_active_users(spark, sf0001, root=root).count() > 0  # the same day by default
+    with pytest.raises(ValueError, match="holds the state of"):
+        stream_marketplace.daily_active_users(spark, sf0001, "2022-03-14", root=root)
+
+
 @pytest.mark.parametrize("late_first", [True, False])
 def test_late_tag_admits_earlier_scans(spark, late_first):
     """Scans of a driver whose only tagged scan arrives before or after the untagged ones are all admitted."""
