@@ -104,19 +104,20 @@ def without_words(texts: pa.Array, cuts: pa.Array) -> pa.Array:
 def cut_repeats(docs: DataFrame, min_words: int = 15) -> DataFrame:
     """Documents without the passages that a document with a smaller id has too; a text may become empty.
 
-    ``n_chars`` is brought up to date. Documents without such a passage stay as they are.
+    ``n_chars``, if there, is brought up to date. Documents without such a passage stay as they are, and so do
+    null and empty texts and rows without an id. Rows that repeat an id are cut alike. An empty table gives an
+    empty result.
     """
     cuts = repeated_passages(docs, min_words=min_words).groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_list(F.struct("first_word", "n_words")).alias("_cuts"))
     cut = F.arrow_udf(without_words, "string")
     joined = docs.join(cuts, F.col("doc_id") == F.col("_id"), "left")
-    text = cut("text", "_cuts")
-    return (
-        joined.withColumn("_text", text)
-        .withColumns({"text": F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(F.col("_text")),
-                      "n_chars": F.when(F.col("_cuts").isNull(), F.col("n_chars")).otherwise(F.length("_text").cast(docs.schema["n_chars"].dataType))})
-        .select(*docs.columns)
-    )
+    joined = joined.withColumn("_text", cut("text", "_cuts"))
+    changed = {"text": F.col("_text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length("_text").cast(docs.schema["n_chars"].dataType)
+    whole = F.col("_cuts").isNull()
+    return joined.withColumns({c: F.when(whole, F.col(c)).otherwise(new) for c, new in changed.items()}).select(*docs.columns)
 
 
 def corpus_repeats(spark: SparkSession, source_dir: str) -> DataFrame:

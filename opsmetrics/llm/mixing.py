@@ -141,7 +141,9 @@ def mixed_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
 def mix_texts(docs: DataFrame, weights: list[float], share: float, block_words: int = 64) -> DataFrame:
     """The mix as documents: a text that is taken twice is two rows, and one taken in part is a row for each run of words.
 
-    No row joins words across a gap. Columns are those of ``docs``, with ``n_chars`` brought up to date.
+    No row joins words across a gap. Columns are those of ``docs``, with ``n_chars``, if there, brought up to date.
+    Identical rows count as one document; texts that are null or have no words are never taken. An empty
+    table gives an empty result.
     """
     _, slots, fragments = mixture(docs, weights, share, block_words=block_words)
     rounds = _taken(slots, fragments).withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
@@ -150,11 +152,13 @@ def mix_texts(docs: DataFrame, weights: list[float], share: float, block_words:
     # A run begins where no part ends, and ends where no part begins.
     begins = F.filter("_parts", lambda p, i: ~F.get("_parts", i - 1)["end"].eqNullSafe(p["at"]))
     ends = F.filter("_parts", lambda p, i: ~F.get("_parts", i + 1)["at"].eqNullSafe(p["end"]))
-    runs = parts.select("row", F.zip_with(begins, ends, lambda b, e: F.struct(b["at"].cast("int").alias("at"), (e["end"] - b["at"]).cast("int").alias("n"))).alias("_runs"))
+    runs = parts.select(F.col("row").alias("_key"), F.zip_with(begins, ends, lambda b, e: F.struct(b["at"].cast("int").alias("at"), (e["end"] - b["at"]).cast("int").alias("n"))).alias("_runs"))
     # Each word with the white space after it. As the one element of an array, a text is split once and not for each run.
     words = F.array(F.split(F.ltrim("text", F.lit(WHITE)), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"))
     texts = F.flatten(F.transform(words, lambda w: F.transform("_runs", lambda r: F.when(r["n"] == F.size(w), F.col("text")).otherwise(
         F.array_join(F.slice(w, r["at"] + 1, r["n"]), "")))))
-    mixed = docs.dropDuplicates().withColumn("_row", F.xxhash64("doc_id", "source", "text")).join(runs, F.col("_row") == F.col("row"))
+    mixed = docs.dropDuplicates().withColumn("_row", F.xxhash64("doc_id", "source", "text")).join(runs, F.col("_row") == F.col("_key"))
     mixed = mixed.withColumn("_text", F.explode(texts)).withColumn("text", F.col("_text"))
-    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return mixed.select(*docs.columns)

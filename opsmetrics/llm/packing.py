@@ -25,8 +25,8 @@ from opsmetrics.sources.sinks import stored
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces that one task packs: a few numbers each.
 PIECES_PER_TASK = 50_000
-#: Words whose ids a task remembers.
-REMEMBERED_WORDS = 500_000
+#: Words whose ids a task remembers, and characters of the longest of them.
+REMEMBERED_WORDS, LONGEST = 500_000, 64
 
 
 def rank_tokenizer(folder: str, name: str):
@@ -38,6 +38,19 @@ def rank_tokenizer(folder: str, name: str):
     return tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+class Remembered(dict):
+    """Ids of a word after a space, encoded when it is first looked up. Long words aren't kept."""
+
+    def __init__(self, encode):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(" " + word)
+        if len(word) <= LONGEST:
+            self[word] = ids
+        return ids
+
+
 class Tokenizer:
     """Ids of whole texts as little-endian 32-bit numbers, remembering those of frequent words."""
 
@@ -50,7 +63,7 @@ class Tokenizer:
         self.exact = tokenizers.Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
         self.special = [t.content for t in self.exact.get_added_tokens_decoder().values()]
         self.words = rank_tokenizer(folder, name)
-        self.known: dict[str, bytes] = {}
+        self.known = Remembered(self._plain)
 
     def _plain(self, text: str) -> bytes:
         return np.array(self.words.encode_ordinary(text), "<u4").tobytes()
@@ -61,13 +74,9 @@ class Tokenizer:
         if self._runs.search(text):
             return self._plain(text)
         head, *rest = text.split(" ")
-        known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        for word in rest:
-            if word not in known:
-                known[word] = self._plain(" " + word)
-        return b"".join([self._plain(head), *map(known.__getitem__, rest)])
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        return b"".join([self._plain(head), *map(self.known.__getitem__, rest)])
 
 
 @cache

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsmetrics.llm.text_stats import SHARES, labelled, text_stats
+from opsmetrics.llm.text_stats import SHARES, labelled, text_stats, with_stats
 from opsmetrics.sources.sinks import stored
 
 #: A rule is conditions (figure, at least?, threshold) that must all hold.
@@ -94,8 +94,15 @@ def judge(docs: DataFrame, labels: DataFrame, sample: int = 50_000) -> DataFrame
     rows without an id are judged alike. An empty table gives an empty result.
     """
     stats = stored(text_stats(docs))
+    return _judged(stats, _learned(stats, labels, sample))
+
+
+def _learned(stats: DataFrame, labels: DataFrame, sample: int) -> list[Rule]:
     known = labelled(stats.filter("n_words >= 10"), labels, "quality", sample).select("label", *(F.expr(c).alias(k) for k, c in SHARES.items())).toPandas()
-    rules = learn_decision_list({k: known[k].to_numpy(float) for k in SHARES}, known["label"].to_numpy() == 0)
+    return learn_decision_list({k: known[k].to_numpy(float) for k in SHARES}, known["label"].to_numpy() == 0)
+
+
+def _judged(stats: DataFrame, rules: list[Rule]) -> DataFrame:
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return stats.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & keeps(rules))
 
@@ -107,7 +114,13 @@ def judged_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
-def drop_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents that the rules keep. Of rows that share an id, all go when one is rejected; rows without an id stay."""
-    rejected = judge(docs, labels).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+def drop_rejected(docs: DataFrame, labels: DataFrame, sample: int = 50_000) -> DataFrame:
+    """Documents that the rules keep, each by its own text, also where ids are null or repeat.
+
+    Rules are learned as in ``judge``, from the documents with a label. Rows go through whole, so nothing is
+    joined or shuffled but those documents' ids.
+    """
+    marked = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    rules = _learned(text_stats(marked), labels, sample)
+    rows = docs.select(F.struct(*(f"`{c}`" for c in docs.columns)).alias("doc"), "text")
+    return _judged(with_stats(rows), rules).filter("kept").select("doc.*")

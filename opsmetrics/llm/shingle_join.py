@@ -223,32 +223,29 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     near = beside_smallest(members, TILE_SHINGLES).join(members.select("node", "digest").distinct(), "node")
     near = stored(near.groupBy("node", "digest").agg(F.collect_list(F.struct("block", "tile", "other")).alias("places")))
 
-    def sets(batches):
+    def same(batches):
         for batch in batches:
-            found = list(shingle_sets(batch.column(1), width))
-            same = [int(mix(x + np.uint64(len(x))).sum(dtype=np.uint64).view(np.int64)) == y for x, y in zip(found, batch.column(2).to_pylist())]
-            for i in np.flatnonzero(same):  # a repeated id may have brought another text
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(i, 1), pa.array([found[i].view(np.int64)], pa.list_(pa.int64())), batch.column(3).slice(i, 1)],
-                    ["node", "shingles", "places"])
+            found = [int(mix(x + np.uint64(len(x))).sum(dtype=np.uint64).view(np.int64)) for x in shingle_sets(batch.column(1), width)]
+            # A repeated id may have brought another text.
+            yield batch.select(["node", "text", "places"]).filter(pa.array([x == y for x, y in zip(found, batch.column(2).to_pylist())], pa.bool_()))
 
+    # Texts are shuffled, not their sets: these take more room, and hashes don't compress.
     whole = stored(
         _maybe_wanted(texts, near).join(near, F.col("id") == F.col("node")).select("node", "text", "digest", "places")
-        .mapInArrow(sets, "node long, shingles array<long>, places array<struct<block:long,tile:int,other:int>>"))
+        .mapInArrow(same, "node long, text string, places array<struct<block:long,tile:int,other:int>>"))
 
     def links(table: pa.Table) -> pa.Table:
-        column = table.column("shingles").combine_chunks()
-        values, ends = column.flatten().to_numpy().view(np.uint64), np.cumsum([0, *column.value_lengths().to_pylist()])
+        sets = list(shingle_sets(table.column("text").combine_chunks(), width))
         nodes = table.column("node").to_pylist()
-        pairs = list(trie_links([values[a:b] for a, b in zip(ends[:-1], ends[1:])], np.diff(ends), percent))
+        pairs = list(trie_links(sets, np.array([len(x) for x in sets]), percent))
         return pa.table({"a": pa.array([nodes[i] for i, _ in pairs], pa.int64()), "b": pa.array([nodes[j] for _, j in pairs], pa.int64())})
 
     def linked(placed: DataFrame) -> DataFrame:
-        return placed.select("node", "shingles", "block", "tile", "other").groupBy("block", "tile", "other").applyInArrow(links, "a long, b long")
+        return placed.select("node", "text", "block", "tile", "other").groupBy("block", "tile", "other").applyInArrow(links, "a long, b long")
 
     # Rows of one id belong together even where their texts differ.
     repeated = usable.join(classes, ["digest", "n_shingles"]).filter("id <> node").select("id", "node")
-    joined = stored(linked(whole.select("node", "shingles", F.inline("places"))).union(repeated))
+    joined = stored(linked(whole.select("node", "text", F.inline("places"))).union(repeated))
     labels = connected_components(joined).withColumnRenamed("node", "_node")
     # Then every two sets that may still link two groups meet.
     open_ = members.join(labels, F.col("node") == F.col("_node"), "left").withColumn("label", F.coalesce("label", "node"))

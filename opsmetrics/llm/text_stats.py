@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from opsmetrics.llm.words import Words, scan_words, slices, windows
 
@@ -69,6 +70,19 @@ def _stats(words: Words) -> Iterator[list]:
     yield from (per_text(flags[words.data]) for flags in CHARACTERS.values())
 
 
+def with_stats(rows: DataFrame) -> DataFrame:
+    """The counts of a text beside the column that comes with it. ``rows`` has these two columns, the text last."""
+    kept = rows.schema[0]
+
+    def scan(batches):
+        for batch in batches:
+            for at, part in slices(batch.column(1)):
+                columns = [pa.array(c, pa.int64()) for c in _stats(scan_words(part))]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), *columns], [kept.name, *STATS])
+
+    return rows.mapInArrow(scan, StructType([kept, *(StructField(c, LongType()) for c in STATS)]))
+
+
 def text_stats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Counts of each whole text, as ``STATS`` names them; all are 0 for a null or empty text.
 
@@ -76,15 +90,7 @@ def text_stats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     equal an earlier line. ``n_repeat_words``: words in five-word windows that the text has twice or more.
     ``n_recent_words``: words found among the eight before them; ``n_same_next``: equal to the one before.
     """
-
-    def scan(batches):
-        for batch in batches:
-            for at, part in slices(batch.column(1)):
-                columns = [pa.array(c, pa.int64()) for c in _stats(scan_words(part))]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), *columns], [id_col, *STATS])
-
-    texts = docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).alias("text"))
-    return texts.mapInArrow(scan, ", ".join(f"`{c}` long" for c in [id_col, *STATS]))
+    return with_stats(docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col)))
 
 
 #: Figures that don't grow with the length of a text, as SQL over the counts. The 10 keeps a few words from giving an extreme share.

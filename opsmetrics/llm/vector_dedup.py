@@ -10,6 +10,7 @@ are one vector with a number of copies, and a block returns counts and joining l
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,10 @@ SAMPLE = 20_000
 BITS = 64
 #: Vectors in a block over all labels on average, and at most in a tile.
 BLOCK_VECTORS, TILE_VECTORS = 1024, 4096
-#: Chance that a pair right at the threshold meets in no table.
-MISSED = 0.01
+#: Share of the pairs right at the threshold that may meet in no table, and made-up pairs by which that is measured.
+MISSED, PLANNING_PAIRS = 0.01, 4000
+#: Tables at most. Only vectors that nearly all point the same way would take more.
+MOST_TABLES = 512
 
 
 def unit_vectors(column: pa.Array, size: int) -> np.ndarray:
@@ -42,32 +45,56 @@ def unit_vectors(column: pa.Array, size: int) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
-def learn_rotations(x: np.ndarray, number: int, turns: int = 30) -> tuple[np.ndarray, list[np.ndarray]]:
-    """(centre, projections) whose signs are balanced bits as near as possible to the projected vectors, each from another start."""
+class Tables(NamedTuple):
+    centre: np.ndarray
+    projections: list[np.ndarray]  # one for each rotation; signs of the projected vectors are their bits
+    masks: list[tuple[int, int]]  # (rotation, its bits) of each table
+
+
+def pairs_at(x: np.ndarray, centre: np.ndarray, cosine: float, draw: np.random.Generator) -> np.ndarray:
+    """For each unit vector one whose cosine with it is ``cosine``, as far from the centre and off in a direction in which vectors differ."""
+    own = x - centre
+    square = np.maximum((own**2).sum(axis=1, keepdims=True), 1e-12)
+    off = x[draw.permutation(len(x))] - x[draw.permutation(len(x))] + 1e-9 * draw.normal(size=x.shape)
+    off -= (off * own).sum(axis=1, keepdims=True) / square * own
+    off *= np.sqrt(square) / np.maximum(np.linalg.norm(off, axis=1, keepdims=True), 1e-300)
+    turn = np.maximum(1 - (1 - cosine) / square, 0)  # cosine of the angle at the centre
+    return centre + turn * own + np.sqrt(1 - turn**2) * off
+
+
+def plan_tables(x: np.ndarray, n: int, cosine: float, turns: int = 30) -> Tables:
+    """Learn rotations on the sample ``x``, and add tables until few made-up pairs right at the threshold miss all of them.
+
+    More bits to a table for more vectors keep blocks small, and then it takes more tables. Each uses bits of
+    its own. Where vectors share a common direction, the rest of them differs more between near ones, so
+    it takes more tables too: how many shows in the sample.
+    """
+    # Bits fit the vectors that they were learned on better than others, so pairs are made up from others, if there are enough.
+    some = x[:PLANNING_PAIRS]
+    x = x[PLANNING_PAIRS:] if len(x) >= 2 * PLANNING_PAIRS else x
     centre = x.mean(axis=0)
     values, axes = np.linalg.eigh((x - centre).T @ (x - centre))
     axes = axes[:, np.argsort(-values)[:BITS]]
-    low, projections = (x - centre) @ axes, []
-    for start in range(number):
-        turn, _ = np.linalg.qr(np.random.default_rng(5 + start).normal(size=(low.shape[1],) * 2))
+    low, bits = (x - centre) @ axes, axes.shape[1]
+    width = min(bits, max(6, math.ceil(math.log2(max(n, 1) / BLOCK_VECTORS))))
+    draw = np.random.default_rng(9)
+    near = pairs_at(some, centre, cosine, draw)
+    apart, projections, masks = np.ones(len(some), bool), [], []
+    while not masks or (apart.mean() > MISSED and len(masks) < MOST_TABLES):
+        turn, _ = np.linalg.qr(np.random.default_rng(5 + len(projections)).normal(size=(bits, bits)))
         for _ in range(turns):
             left, _, right = np.linalg.svd(np.sign(low @ turn).T @ low)
             turn = (left @ right).T
         projections.append(axes @ turn)
-    return centre, projections
-
-
-def table_masks(n: int, bits: int, cosine: float) -> list[tuple[int, int]]:
-    """(rotation, its bits) of each table, all different: more bits for more vectors, and then more tables."""
-    width = min(bits, max(6, math.ceil(math.log2(max(n, 1) / BLOCK_VECTORS))))
-    meet = (1 - math.acos(cosine) / math.pi) ** width
-    number = math.ceil(math.log(MISSED) / math.log(1 - meet))
-    draw, masks = np.random.default_rng(9), []
-    while len(masks) < number:
-        rotation = masks[-1][0] + 1 if masks else 0
+        differ = ((some - centre) @ projections[-1] > 0) != ((near - centre) @ projections[-1] > 0)
         order = draw.permutation(bits)
-        masks += [(rotation, sum(1 << int(b) for b in order[at : at + width])) for at in range(0, bits - width + 1, width)]
-    return masks[:number]
+        for at in range(0, bits - width + 1, width):
+            own = order[at : at + width]
+            masks.append((len(projections) - 1, sum(1 << int(b) for b in own)))
+            apart &= differ[:, own].any(axis=1)
+            if apart.mean() <= MISSED:
+                break
+    return Tables(centre, projections, masks)
 
 
 def bit_codes(x: np.ndarray, centre: np.ndarray, projections: list[np.ndarray]) -> np.ndarray:
@@ -124,8 +151,7 @@ def vector_groups(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     n, size = classes.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
     sample = classes.orderBy(F.xxhash64("node")).limit(SAMPLE).select("embedding").toArrow().column(0).combine_chunks()
     x = unit_vectors(sample, size) if n else np.eye(size)
-    masks = table_masks(n, min(size, BITS), cosine)
-    centre, projections = learn_rotations(x, masks[-1][0] + 1)
+    centre, projections, masks = plan_tables(x, n, cosine)
 
     def encode(batches):
         for batch in batches:

@@ -145,6 +145,24 @@ def test_common_passages_are_cut_once(spark, odd, empty):
     assert chunk_dedup.cut_repeats(odd).count() == odd.count() and chunk_dedup.cut_repeats(empty).count() == 0
 
 
+def test_stages_take_other_columns(spark):
+    """Without ``n_chars``, with columns that steps use themselves, and with ids that are null or repeat."""
+    passage = prose(50, 60)
+    texts = [(1, prose(1, 80) + " " + passage), (1, "too short"), (2, f"{prose(2, 90)} {passage}"), (None, "short too"), (None, prose(3, 50))]
+    table = spark.createDataFrame([(i, t, "a", 5, 6, "x") for i, t in texts], "doc_id long, text string, source string, row int, n_words int, kept string")
+    kept = quality_rules.drop_rejected(table, spark.createDataFrame([], "doc_id long, quality int"))
+    assert kept.columns == table.columns and {r.text for r in kept.collect()} == {t for _, t in texts if len(t) > 20}
+    for stage in (chunk_dedup.cut_repeats, lambda t: mixing.mix_texts(t, [5, 2, 1], 1.5)):
+        assert stage(kept).columns == table.columns and {r["row"] for r in stage(kept).collect()} == {5}
+
+
+def test_long_words_are_not_remembered():
+    tokenizer = packing.load(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    before = len(tokenizer.known)
+    tokenizer.encode("a " + "longword" * 9)
+    assert len(tokenizer.known) == before
+
+
 def test_stats_and_base_rules(spark, odd, empty):
     text = "a b c d e\nx # y\na b c d e\n\n \nx # y\nAé |"
     row = text_stats(docs(spark, [text])).first()

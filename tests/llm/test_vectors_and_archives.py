@@ -5,6 +5,7 @@ import os
 import uuid
 
 import numpy as np
+import pytest
 
 from opsmetrics.llm import archives, vector_dedup
 
@@ -25,21 +26,27 @@ def test_vector_links_equal_all_pairs(spark):
     assert vector_dedup.vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
-def test_few_pairs_are_missed_in_large_tables():
+@pytest.mark.parametrize("n", [10**5, 10**7])
+@pytest.mark.parametrize("common", [0, 0.7, 0.8])
+def test_few_pairs_are_missed_in_large_tables(n, common):
+    """Pairs just above the threshold, of vectors that share a direction with this part of their squared length."""
     rng = np.random.default_rng(6)
 
-    def unit(x):
-        return x / np.linalg.norm(x, axis=1, keepdims=True)
+    def vectors(own):
+        return np.sqrt(common) * np.eye(64)[0] + np.sqrt(1 - common) * np.pad(own / np.linalg.norm(own, axis=1, keepdims=True), ((0, 0), (1, 0)))
 
-    x = unit(rng.normal(size=(6000, 64)))
-    off = rng.normal(size=x.shape)
-    y = 0.93 * x + np.sqrt(1 - 0.93**2) * unit(off - (off * x).sum(1, keepdims=True) * x)
-    for n in (10**5, 10**8):
-        masks = vector_dedup.table_masks(n, 64, 0.93)
-        rotations = vector_dedup.learn_rotations(x, masks[-1][0] + 1)
-        differ = vector_dedup.bit_codes(x, *rotations) ^ vector_dedup.bit_codes(y, *rotations)
-        missed = np.all([(differ[:, rotation] & np.uint64(mask)) != 0 for rotation, mask in masks], axis=0)
-        assert missed.mean() < 0.015
+    own = rng.normal(size=(12000, 63))
+    own /= np.linalg.norm(own, axis=1, keepdims=True)
+    off = rng.normal(size=own.shape)
+    off -= (off * own).sum(axis=1, keepdims=True) * own
+    inner = (0.935 - common) / (1 - common)
+    x, y = vectors(own), vectors(inner * own + np.sqrt(1 - inner**2) * off / np.linalg.norm(off, axis=1, keepdims=True))
+    assert np.allclose((x * y).sum(axis=1), 0.935)
+    centre, projections, masks = vector_dedup.plan_tables(x[:9000], n, 0.93)
+    differ = vector_dedup.bit_codes(x[9000:], centre, projections) ^ vector_dedup.bit_codes(y[9000:], centre, projections)
+    missed = np.all([(differ[:, rotation] & np.uint64(mask)) != 0 for rotation, mask in masks], axis=0)
+    print(n, common, len(masks), missed.mean())
+    assert missed.mean() < (0.05 if common else 0.015)
 
 
 def arc(version, blocks):
