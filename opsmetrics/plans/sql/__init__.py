@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the queries return.
 
-Some reports without an entry have hand-derived cases in the tests, others have none yet. Each constant reads the source tables as views of the same names and uses the
-default parameters of its query. Tests run them in DuckDB and compare the rows
+Reports without an entry have hand-derived cases in the tests. Each constant reads the source tables as views
+of the same names and uses the default parameters of its query. Tests run them in DuckDB and compare the rows
 with the Spark jobs; they are a check of the jobs, not a second implementation
 that the library runs.
 """

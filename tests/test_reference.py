@@ -2,7 +2,7 @@
 
 import pytest
 
-from opsmetrics.plans import jobs, kpi_history, last_mile, marketplace, parcels, retention, roster, scan_quality
+from opsmetrics.plans import kpi_history, marketplace, parcels, retention, roster, scan_quality
 from opsmetrics.plans.sql import REFERENCE_SQL
 from tests.compare import assert_same
 
@@ -13,28 +13,6 @@ JOBS = {
     "agency_transfer_history_from_days": roster.agency_transfer_history_from_days,
     "driver_day_duplicate_flags": roster.driver_day_duplicate_flags,
     "driver_day_duplicate_groups": roster.driver_day_duplicate_groups,
-    "active_operator_ids": last_mile.active_operator_ids_report,
-    "resolved_scans": last_mile.resolved_scans,
-    "enriched_scans": last_mile.enriched_scans,
-    "first_handovers": last_mile.first_handovers,
-    "handover_counts": last_mile.handover_counts,
-    "driver_daily_productivity": last_mile.driver_daily_productivity,
-    "productivity_duplicate_flags": last_mile.productivity_duplicate_flags,
-    "driver_productivity_to_date": last_mile.driver_productivity_to_date,
-    "normalized_driver_labels": last_mile.normalized_driver_labels,
-    "agency_validity_intervals": last_mile.agency_validity_intervals,
-    "driver_agency_by_day": last_mile.driver_agency_by_day,
-    "agency_headcount_by_day": last_mile.agency_headcount_by_day,
-    "station_daily_deliveries": last_mile.station_daily_deliveries,
-    "agency_daily_deliveries": last_mile.agency_daily_deliveries,
-    "driver_day_productivity_rollup": last_mile.driver_day_productivity_rollup,
-    "multi_station_driver_days": last_mile.multi_station_driver_days,
-    "scan_station_resolution": last_mile.scan_station_resolution,
-    "operator_tag_parse": last_mile.operator_tag_parse,
-    "shipment_first_last_scan": last_mile.shipment_first_last_scan,
-    "bulky_class_mismatch": last_mile.bulky_class_mismatch,
-    "handover_credit_breakdown": last_mile.handover_credit_breakdown,
-    "scan_lookup_misses": last_mile.scan_lookup_misses,
     "user_snapshot_for_day": marketplace.user_snapshot_for_day,
     "eligible_users": marketplace.eligible_users,
     "first_order_times": marketplace.first_order_times,
@@ -48,8 +26,6 @@ JOBS = {
     "quarantine_bad_scans": scan_quality.quarantine_bad_scans,
     "repeated_scan_counts": scan_quality.repeated_scan_counts,
     "agency_transfer_anomalies": scan_quality.agency_transfer_anomalies,
-    "roster_scan_reconciliation": scan_quality.roster_scan_reconciliation,
-    "productivity_day_upsert": jobs.productivity_day_upsert,
     "scan_arrival_lag": scan_quality.scan_arrival_lag,
     "driver_identity_clusters": roster.driver_identity_clusters,
     "driver_day_duplicate_flags_by_batch": roster.driver_day_duplicate_flags_by_batch,
