@@ -45,7 +45,6 @@ def test_few_pairs_are_missed_in_large_tables(n, common):
     centre, projections, masks = vector_dedup.plan_tables(x[:9000], n, 0.93)
     differ = vector_dedup.bit_codes(x[9000:], centre, projections) ^ vector_dedup.bit_codes(y[9000:], centre, projections)
     missed = np.all([(differ[:, rotation] & np.uint64(mask)) != 0 for rotation, mask in masks], axis=0)
-    print(n, common, len(masks), missed.mean())
     assert missed.mean() < (0.05 if common else 0.015)
 
 
