@@ -38,13 +38,18 @@ def _codes() -> np.ndarray:
 
 
 @cache
-def gram_vectors() -> np.ndarray:
-    """Vector of every n-gram of codes."""
+def _letter_vectors() -> np.ndarray:
+    """Vectors of the letters at each place of an n-gram, the first place turned furthest."""
     letters = np.random.default_rng(17).choice(np.array([-1, 1], np.int8), (LETTERS, DIMENSIONS))
-    grams = letters
-    for _ in range(GRAM - 1):
-        grams = (np.roll(grams, 1, axis=1)[:, None, :] * letters[None, :, :]).reshape(-1, DIMENSIONS)
-    return grams
+    return np.stack([np.roll(letters, GRAM - 1 - place, axis=1) for place in range(GRAM)])
+
+
+def gram_vectors(grams: np.ndarray) -> np.ndarray:
+    """Vectors of these n-grams of codes."""
+    vectors = np.ones((len(grams), DIMENSIONS), np.int8)
+    for place, letters in enumerate(_letter_vectors()):
+        vectors *= letters[grams // LETTERS ** (GRAM - 1 - place) % LETTERS]
+    return vectors
 
 
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray] | None:
@@ -70,17 +75,17 @@ def prototypes(docs: DataFrame) -> tuple[list[str], np.ndarray]:
                 if found := gram_counts(text.as_py()):
                     total.setdefault(lang, np.zeros(LETTERS**GRAM, np.int64))[found[0]] += found[1]
         for lang, counts in total.items():
-            grams = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(counts[grams])], ["lang", "gram", "n"])
+            grams, bundle = np.flatnonzero(counts), np.zeros(DIMENSIONS, np.int64)
+            for at in range(0, len(grams), 4096):
+                some = grams[at : at + 4096]
+                bundle += counts[some] @ gram_vectors(some)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * DIMENSIONS, pa.string()), pa.array(np.arange(DIMENSIONS)), pa.array(bundle)], ["lang", "dimension", "n"])
 
     known = docs.filter(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
-    # A row for each language and n-gram at most, whatever the input.
-    counts = known.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    names = sorted(counts["lang"].unique())
-    vectors = np.zeros((len(names), DIMENSIONS))
-    for k, name in enumerate(names):
-        own = counts[counts["lang"] == name]
-        vectors[k] = own["n"].to_numpy(float) @ gram_vectors()[own["gram"].to_numpy()]
+    # One row for each language and dimension, whatever the input.
+    sums = known.mapInArrow(count, "lang string, dimension long, n long").groupBy("lang", "dimension").agg(F.sum("n").alias("n")).toPandas()
+    names = sorted(sums["lang"].unique())
+    vectors = sums.sort_values(["lang", "dimension"])["n"].to_numpy(float).reshape(len(names), DIMENSIONS)
     return names, vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
@@ -108,7 +113,7 @@ def identify_languages(docs: DataFrame) -> DataFrame:
                     used, place = np.unique(np.concatenate([found[i][0] for i in rows]), return_inverse=True)
                     times = np.zeros((len(rows), len(used)), np.float32)
                     times[np.repeat(np.arange(len(rows)), [len(found[i][0]) for i in rows]), place] = np.concatenate([found[i][1] for i in rows])
-                    texts = times @ gram_vectors()[used].astype(np.float32)
+                    texts = times @ gram_vectors(used).astype(np.float32)
                     cosine = texts @ vectors.T / np.maximum(np.linalg.norm(texts, axis=1, keepdims=True), 1e-9)
                     lang[rows] = [names[k] for k in cosine.argmax(axis=1)]
                     score[rows] = np.clip(cosine.max(axis=1), 0, 1)
