@@ -110,15 +110,27 @@ SHARES = {
 }
 
 
+def smallest_hashes(rows: DataFrame, key: str, limit: int, total: int) -> DataFrame:
+    """The ``limit`` rows with the smallest hashes of ``key``, of about ``total``: the same ones in every run.
+
+    Only rows under a bound that about ``limit`` rows meet are sorted, so the one task that picks them
+    gets few more than it keeps.
+    """
+    digest = F.xxhash64(key)
+    if total > 2 * limit + 200:
+        # Half as many again, plus some for small limits, so that chance leaves enough.
+        rows = rows.filter(digest < int(2**64 * (1.5 * limit + 100) / total) - 2**63)
+    return rows.orderBy(digest, *rows.columns).limit(limit)
+
+
 def labelled(stats: DataFrame, labels: DataFrame, label_col: str, limit: int) -> DataFrame:
     """Rows with a label to learn from: those whose crc32(doc_id as text) mod 5 isn't 0, at most ``limit``.
 
     Above the limit, the rows with the smallest hashes are taken, the same ones in every run.
     """
-    known = labels.select("doc_id", F.col(label_col).cast("int").alias("label")).filter(F.col("label").isin(0, 1))
-    return (
-        stats.join(known, "doc_id").filter(~held_out()).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(limit)
-    )
+    known = labels.select("doc_id", F.col(label_col).cast("int").alias("label")).filter(F.col("label").isin(0, 1) & ~held_out())
+    found = stats.join(known, "doc_id")
+    return smallest_hashes(found, "doc_id", limit, found.count())
 
 
 def held_out():

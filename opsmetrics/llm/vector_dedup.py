@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsmetrics.llm.blocks import in_tiles
+from opsmetrics.llm.text_stats import smallest_hashes
 from opsmetrics.operators.graph import connected_components
 from opsmetrics.sources.sinks import stored
 
@@ -149,7 +150,7 @@ def vector_groups(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     classes = stored(good.groupBy("k1", "k2").agg(
         F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies"), F.any_value("label").alias("label"), F.any_value("embedding").alias("embedding")))
     n, size = classes.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    sample = classes.orderBy(F.xxhash64("node")).limit(SAMPLE).select("embedding").toArrow().column(0).combine_chunks()
+    sample = smallest_hashes(classes.select("node", "embedding"), "node", SAMPLE, n).select("embedding").toArrow().column(0).combine_chunks()
     x = unit_vectors(sample, size) if n else np.eye(size)
     centre, projections, masks = plan_tables(x, n, cosine)
 
