@@ -8,10 +8,11 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from opsmetrics.llm import chunk_dedup, language_id, licences, mixing, packing, quality_classifier, quality_rules, shingle_join
-from opsmetrics.llm.text_stats import STATS, text_stats
+from opsmetrics.llm.text_stats import STATS, smallest_hashes, text_stats
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id int, label int, digest string"
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "ter", "un") for b in ("s", "nd", "r", "vel") for c in ("a", "en", "o", "ish", "um")]
@@ -118,6 +119,31 @@ def test_mix_meets_its_targets(spark, odd, empty):
     assert mixing.mix_texts(empty, [1], 1.0).count() == 0
 
 
+def test_shards_vary_like_a_multinomial_draw(spark):
+    many = docs(spark, [prose(k, 800) for k in range(100)])
+    _, slots, _ = mixing.mixture(many, [5, 2, 1], 1.5, block_words=2, shard_blocks=256)
+    counts = slots.groupBy("shard").pivot("source").count().toPandas().drop(columns="shard").fillna(0).to_numpy()
+    sizes, share = counts.sum(axis=1), counts.sum(axis=0) / counts.sum()
+    assert len(sizes) > 200 and abs(sizes.mean() / 256 - 1) < 0.01
+    spread = (counts - sizes[:, None] * share) ** 2 / (sizes[:, None] * share * (1 - share))
+    assert (abs(spread.mean(axis=0) - 1) < 0.35).all()  # 1 for a multinomial draw
+
+
+def test_repeated_rows_are_all_mixed(spark):
+    rows = docs(spark, [prose(1, 500), prose(2, 700)])
+    documents, slots, fragments = mixing.mixture(rows.union(rows.filter("doc_id = 1")), [1], 2.0)
+    assert sorted((r.doc_id, r.size) for r in documents.collect()) == [(1, 500), (1, 500), (2, 700)]
+    mixed = mixing.mix_texts(rows.union(rows.filter("doc_id = 1")), [1], 2.0).collect()
+    assert sorted(r.doc_id for r in mixed) == [1, 1, 1, 1, 2, 2]
+
+
+def test_sample_has_the_smallest_hashes(spark):
+    rows = spark.range(5000)
+    best = [r.id for r in rows.orderBy(F.xxhash64("id")).limit(50).collect()]
+    assert [r.id for r in smallest_hashes(rows, "id", 50, 5000).collect()] == best
+    assert smallest_hashes(rows, "id", 6000, 5000).count() == 5000
+
+
 def test_mixed_texts_have_no_gaps(spark):
     texts = [" ".join(f"{k}.{i}" for i in range(300 + k)) for k in range(30)]
     mixed = mixing.mix_texts(docs(spark, texts), [5, 2, 1], 1.0, block_words=16).collect()
