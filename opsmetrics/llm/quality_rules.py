@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsmetrics.llm.text_stats import SHARES, labelled, text_stats, with_stats
+from opsmetrics.llm.text_stats import SHARES, known_labels, labelled, text_stats, with_stats
 from opsmetrics.sources.sinks import stored
 
 #: A rule is conditions (figure, at least?, threshold) that must all hold.
@@ -117,10 +117,10 @@ def judged_corpus(spark: SparkSession, source_dir: str) -> DataFrame:
 def drop_rejected(docs: DataFrame, labels: DataFrame, sample: int = 50_000) -> DataFrame:
     """Documents that the rules keep, each by its own text, also where ids are null or repeat.
 
-    Rules are learned as in ``judge``, from the documents with a label. Rows go through whole, so nothing is
-    joined or shuffled but those documents' ids.
+    Rules are learned as in ``judge``. The ids to learn from are few enough to go to every executor, so no
+    text is shuffled.
     """
-    marked = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    rules = _learned(text_stats(marked), labels, sample)
+    ids = known_labels(labels, "quality", sample).select("doc_id").distinct()
+    rules = _learned(text_stats(docs.join(F.broadcast(ids), "doc_id", "left_semi")), labels, sample)
     rows = docs.select(F.struct(*(f"`{c}`" for c in docs.columns)).alias("doc"), "text")
     return _judged(with_stats(rows), rules).filter("kept").select("doc.*")

@@ -110,27 +110,33 @@ SHARES = {
 }
 
 
+def _candidates(rows: DataFrame, key: str, limit: int, total: int) -> DataFrame:
+    """Of rows with ``total`` keys, those with small hashes, half as many again as ``limit``; all rows if there are few."""
+    if total <= 2 * limit + 200:
+        return rows
+    return rows.filter(F.xxhash64(key) < int(2**64 * (1.5 * limit + 100) / total) - 2**63)
+
+
 def smallest_hashes(rows: DataFrame, key: str, limit: int, total: int) -> DataFrame:
     """The ``limit`` rows with the smallest hashes of ``key``, of about ``total``: the same ones in every run.
 
-    Only rows under a bound that about ``limit`` rows meet are sorted, so the one task that picks them
-    gets few more than it keeps.
+    Only rows under a bound that few more meet are sorted, so the one task that picks them gets few more than it keeps.
     """
-    digest = F.xxhash64(key)
-    if total > 2 * limit + 200:
-        # Half as many again, plus some for small limits, so that chance leaves enough.
-        rows = rows.filter(digest < int(2**64 * (1.5 * limit + 100) / total) - 2**63)
-    return rows.orderBy(digest, *rows.columns).limit(limit)
+    return _candidates(rows, key, limit, total).orderBy(F.xxhash64(key), *rows.columns).limit(limit)
 
 
-def labelled(stats: DataFrame, labels: DataFrame, label_col: str, limit: int) -> DataFrame:
-    """Rows with a label to learn from: those whose crc32(doc_id as text) mod 5 isn't 0, at most ``limit``.
+def known_labels(labels: DataFrame, label_col: str, limit: int) -> DataFrame:
+    """doc_id and label of documents to learn from, whose crc32(doc_id as text) mod 5 isn't 0.
 
-    Above the limit, the rows with the smallest hashes are taken, the same ones in every run.
+    Of many, only ids with small hashes: about 2 * ``limit`` + 200 different ids at most, whatever the input.
     """
     known = labels.select("doc_id", F.col(label_col).cast("int").alias("label")).filter(F.col("label").isin(0, 1) & ~held_out())
-    found = stats.join(known, "doc_id")
-    return smallest_hashes(found, "doc_id", limit, found.count())
+    return _candidates(known, "doc_id", limit, known.select("doc_id").distinct().count())
+
+
+def labelled(stats: DataFrame, labels: DataFrame, label_col: str, limit: int) -> DataFrame:
+    """Rows with a label to learn from, as ``known_labels`` gives them, at most ``limit``: those with the smallest hashes."""
+    return stats.join(known_labels(labels, label_col, limit), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(limit)
 
 
 def held_out():
