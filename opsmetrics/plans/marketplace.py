@@ -116,13 +116,17 @@ def daily_buyers_sellers_of(sales: DataFrame, first_orders: DataFrame, eligible:
     return count_distinct_by(flagged, ["biz_date"], buyer_seller_specs())
 
 
-def daily_new_users_of(user_snapshots: DataFrame, eligible: DataFrame, run_date: dt.date) -> DataFrame:
-    """Distinct eligible, non-backend users per registration day (UTC)."""
-    rows = snapshot_for_day(user_snapshots, run_date).filter(F.col("is_backend_created") == 0).join(
+def new_user_rows(user_snapshots: DataFrame, eligible: DataFrame, run_date: dt.date) -> DataFrame:
+    """Yesterday's snapshot rows of eligible users who weren't created by the backend."""
+    return snapshot_for_day(user_snapshots, run_date).filter(F.col("is_backend_created") == 0).join(
         eligible, "user_id", "left_semi"
     )
+
+
+def daily_new_users_of(user_snapshots: DataFrame, eligible: DataFrame, run_date: dt.date) -> DataFrame:
+    """Distinct eligible, non-backend users per registration day (UTC)."""
     return (
-        rows.select("user_id", utc_date_of_epoch("registration_timestamp").alias("biz_date"))
+        new_user_rows(user_snapshots, eligible, run_date).select("user_id", utc_date_of_epoch("registration_timestamp").alias("biz_date"))
         .groupBy("biz_date")
         .agg(F.count_distinct("user_id").alias("daily_new_user"))
     )

@@ -1,20 +1,24 @@
-"""How many users stay: active users over sliding spans of days, and buyers who order again month by month."""
+"""How many users stay: active users over sliding spans of days, new users who order, and buyers who order again month by month."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsmetrics.functions.columns import utc_date_of_epoch
-from opsmetrics.plans.marketplace import eligible_users_of, order_events
+from opsmetrics.plans.marketplace import eligible_users_of, new_user_rows, order_events
 from opsmetrics.rules import DEFAULT_RUN_DATE, as_date
 from opsmetrics.sources.tables import MarketplaceSources
 
 #: Days of the sliding spans, each ending on the reported day.
 ACTIVE_SPANS = (1, 7, 30)
 
+#: Days since registration within which a new user's first order is counted.
+CONVERSION_SPANS = (1, 7, 30)
+
 
 def active_in_spans(activity: DataFrame, spans: Sequence[int] = ACTIVE_SPANS) -> DataFrame:
     """Distinct users active in each span of days up to every day, as ``active_<days>d``, exact.
@@ -76,3 +80,38 @@ def buyer_cohort_retention(spark: SparkSession, source_dir: str, run_date=None)
     src = MarketplaceSources.load(spark, source_dir)
     eligible = eligible_users_of(src.user_snapshots, as_date(run_date, DEFAULT_RUN_DATE))
     return cohort_retention(order_events(src.order_items, src.digital_orders).join(eligible, "user_id", "left_semi"))
+
+
+def conversion(users: DataFrame, orders: DataFrame, run_date: dt.date, spans: Sequence[int] = CONVERSION_SPANS) -> DataFrame:
+    """Per registration day (UTC): new users, and those with an order within each span of days, as ``ordered_<days>d``.
+
+    ``users``: user_id, registration_timestamp; ``orders``: user_id, create_time. A span runs from the second of
+    registration. Orders from before it don't count. A figure is NULL until its span is over for all users of the day.
+
+    Orders are first reduced to a user's days, so a heavy buyer's orders never meet in one task. On the day of
+    registration the last order tells whether one followed; on later days the first one counts.
+    """
+    registered = F.col("registration_timestamp")
+    new = users.filter(registered.isNotNull()).select("user_id", "registration_timestamp").distinct().withColumn(
+        "registration_date", utc_date_of_epoch("registration_timestamp"))
+    days = orders.groupBy("user_id", utc_date_of_epoch("create_time").alias("day")).agg(
+        F.min("create_time").alias("first"), F.max("create_time").alias("last"))
+    within = (F.col("day") >= F.col("registration_date")) & (F.col("day") <= F.date_add("registration_date", max(spans)))
+    order = F.when(F.col("day") > F.col("registration_date"), F.col("first")).when(F.col("last") >= registered, F.col("last"))
+    waited = new.join(days, "user_id").filter(within).groupBy("user_id", "registration_timestamp").agg(
+        F.min(order - registered).alias("seconds"))
+    by_user = new.join(waited, ["user_id", "registration_timestamp"], "left")
+
+    def ordered(n: int) -> F.Column:
+        over = F.date_add("registration_date", n) < F.lit(run_date)
+        return F.when(over, F.count_if(F.col("seconds") < n * 86400)).alias(f"ordered_{n}d")
+
+    return by_user.groupBy("registration_date").agg(F.count("*").alias("new_users"), *[ordered(n) for n in spans])
+
+
+def new_user_conversion(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
+    """Of the users who register on a day, how many place an order within 1, 7 and 30 days."""
+    src = MarketplaceSources.load(spark, source_dir)
+    day = as_date(run_date, DEFAULT_RUN_DATE)
+    users = new_user_rows(src.user_snapshots, eligible_users_of(src.user_snapshots, day), day)
+    return conversion(users, order_events(src.order_items, src.digital_orders), day)

@@ -8,7 +8,7 @@ that the library runs.
 
 from __future__ import annotations
 
-from opsmetrics.plans.sql import marketplace, parcels, retention, roster, scan_quality
+from opsmetrics.plans.sql import marketplace, parcels, retention, roster, scan_quality, shops, workforce
 
 
 def reference_sql(name: str) -> str:
@@ -16,4 +16,6 @@ def reference_sql(name: str) -> str:
     return REFERENCE_SQL[name]
 
 
-REFERENCE_SQL: dict[str, str] = {**roster.QUERIES, **marketplace.QUERIES, **scan_quality.QUERIES, **parcels.QUERIES, **retention.QUERIES}
+REFERENCE_SQL: dict[str, str] = {
+    **roster.QUERIES, **marketplace.QUERIES, **scan_quality.QUERIES, **parcels.QUERIES, **retention.QUERIES, **shops.QUERIES, **workforce.QUERIES,
+}

@@ -1,4 +1,4 @@
-"""Reference SQL of the retention reports and of the KPI history, default run date 2022-03-15."""
+"""Reference SQL of the retention and conversion reports and of the KPI history, default run date 2022-03-15."""
 
 _ORDERS = """
     SELECT buyer_id AS user_id, create_timestamp AS create_time FROM order_items WHERE is_excluded = 0 AND biz_date IS NOT NULL
@@ -53,5 +53,20 @@ sales AS (
 )
 SELECT run_date, biz_date, daily_new_buyer, daily_buyer, daily_seller, daily_new_user, a1_user_count
 FROM buyers LEFT JOIN registered USING (run_date, biz_date) LEFT JOIN active USING (run_date, biz_date)
+""",
+    "new_user_conversion": f"""
+WITH users AS (
+    SELECT DISTINCT user_id, registration_timestamp AS registered, CAST(make_timestamp(registration_timestamp * 1000000) AS DATE) AS registration_date
+    FROM user_snapshots
+    WHERE biz_date = DATE '2022-03-14' AND is_backend_created = 0 AND registration_timestamp IS NOT NULL AND user_id IN ({_ELIGIBLE})
+), waited AS (
+    SELECT u.*, (SELECT min(o.create_time) FROM ({_ORDERS}) o WHERE o.user_id = u.user_id AND o.create_time >= u.registered) - registered AS seconds
+    FROM users u
+)
+SELECT registration_date, count(DISTINCT user_id) AS new_users,
+    CASE WHEN registration_date + 1 < DATE '2022-03-15' THEN count(DISTINCT user_id) FILTER (seconds < 86400) END AS ordered_1d,
+    CASE WHEN registration_date + 7 < DATE '2022-03-15' THEN count(DISTINCT user_id) FILTER (seconds < 7 * 86400) END AS ordered_7d,
+    CASE WHEN registration_date + 30 < DATE '2022-03-15' THEN count(DISTINCT user_id) FILTER (seconds < 30 * 86400) END AS ordered_30d
+FROM waited GROUP BY registration_date
 """,
 }

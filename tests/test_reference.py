@@ -2,7 +2,7 @@
 
 import pytest
 
-from opsmetrics.plans import kpi_history, marketplace, parcels, retention, roster, scan_quality
+from opsmetrics.plans import kpi_history, marketplace, parcels, retention, roster, scan_quality, shops, workforce
 from opsmetrics.plans.sql import REFERENCE_SQL
 from tests.compare import assert_same
 
@@ -35,6 +35,12 @@ JOBS = {
     "rolling_active_users": retention.rolling_active_users,
     "buyer_cohort_retention": retention.buyer_cohort_retention,
     "daily_kpi_history_by_run": kpi_history.daily_kpi_history_by_run,
+    "station_backlog_by_day": parcels.station_backlog_by_day,
+    "delivery_lead_times": parcels.delivery_lead_times,
+    "driver_work_shifts": workforce.driver_work_shifts,
+    "agency_transfer_effect": workforce.agency_transfer_effect,
+    "new_user_conversion": retention.new_user_conversion,
+    "similar_shops": shops.similar_shops,
 }
 
 
@@ -46,6 +52,7 @@ def test_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", [
     "driver_attribute_change_audit", "daily_marketplace_kpis", "first_order_times", "driver_day_duplicate_flags_by_batch", "driver_roster_history",
     "parcel_custody_history", "first_attempt_delivery_rates", "rolling_active_users", "buyer_cohort_retention", "daily_kpi_history_by_run",
+    "station_backlog_by_day", "delivery_lead_times", "driver_work_shifts", "agency_transfer_effect", "new_user_conversion", "similar_shops",
 ])
 def test_matches_reference_sql_on_odd_rows(spark, name):
     import os
