@@ -136,10 +136,10 @@ def _still_apart(members: DataFrame, percent: int) -> DataFrame:
     return members.select("node", "n_shingles", "block").distinct()
 
 
-def _maybe_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Rows of ``texts`` whose id may be a node of ``wanted``: all that are, and few others while the bits suffice.
+def _with_guess(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` with ``_maybe``: true for every ``id`` that is a node of ``wanted``, and for few others while the bits suffice.
 
-    A join that follows decides, and so shuffles little more than the texts that it needs.
+    A join that follows decides, and so shuffles little more than the rows that it needs.
     """
     place = "pmod(xxhash64({}), %dL)" % (1 << WANTED_BITS)
     bit = "shiftleft(1L, CAST(_place % 64 AS INT))"
@@ -147,8 +147,9 @@ def _maybe_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         wanted.select(F.expr(place.format("node")).alias("_place"))
         .groupBy(F.expr("_place div 64").alias("_row")).agg(F.expr(f"bit_or({bit})").alias("_bits"))
     )
-    placed = texts.withColumn("_place", F.expr(place.format("id"))).withColumn("_row", F.expr("_place div 64"))
-    return placed.join(F.broadcast(bits), "_row").filter(f"(_bits & {bit}) <> 0").select(*texts.columns)
+    placed = rows.withColumn("_place", F.expr(place.format("id"))).withColumn("_row", F.expr("_place div 64"))
+    guess = F.coalesce(F.expr(f"(_bits & {bit}) <> 0"), F.lit(False))
+    return placed.join(F.broadcast(bits), "_row", "left").select(*rows.columns, guess.alias("_maybe"))
 
 
 def trie_links(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
@@ -231,7 +232,7 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # Texts are shuffled, not their sets: these take more room, and hashes don't compress.
     whole = stored(
-        _maybe_wanted(texts, near).join(near, F.col("id") == F.col("node")).select("node", "text", "digest", "places")
+        _with_guess(texts, near).filter("_maybe").join(near, F.col("id") == F.col("node")).select("node", "text", "digest", "places")
         .mapInArrow(same, "node long, text string, places array<struct<block:long,tile:int,other:int>>"))
 
     def links(table: pa.Table) -> pa.Table:
@@ -266,9 +267,16 @@ def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Documents without near copies: of each group the one with the smallest id stays.
 
-    Rows that repeat an id count as copies, and one of them stays; rows without an id all stay.
+    Rows that repeat an id count as copies, and one of them stays; rows without an id all stay. Texts are
+    shuffled only where their id repeats or has a copy with a smaller one, as far as a bit table can tell.
     """
-    groups = shingle_groups(docs, width=width, percent=percent)
-    dropped = groups.filter("component_id < doc_id").select("doc_id").distinct()
-    named = docs.filter("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    return named.dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id IS NULL"))
+    groups = shingle_groups(docs, width=width, percent=percent).filter("doc_id IS NOT NULL")
+    unsure = stored(
+        groups.groupBy(F.col("doc_id").alias("node")).agg(F.min("component_id").alias("_first"), F.count("*").alias("_rows"))
+        .withColumn("is_copy", F.expr("_first < node")).filter("is_copy OR _rows > 1").select("node", "is_copy"))
+    # Each row travels as one value, so its columns may have any names.
+    rows = _with_guess(docs.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("doc")), unsure)
+    open_ = F.col("id").isNotNull() & F.col("_maybe")
+    copies = unsure.filter("is_copy").select(F.col("node").alias("id"))
+    decided = rows.filter(open_).join(copies, "id", "left_anti").dropDuplicates(["id"])
+    return rows.filter(~open_).select("doc.*").union(decided.select("doc.*"))
