@@ -16,6 +16,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Grouped by many columns, a row takes about half a KB of a task's memory: so many take some 130 MB.
+ROWS_PER_TASK = 250_000
+
+
+def tasks_for(df: DataFrame) -> int:
+    """How many tasks should group the rows of ``df``; this counts them.
+
+    Adaptive execution merges shuffle partitions by their compressed size, so a task may get millions of
+    rows that are small on disk and large in memory. A repartition to a given number stays as it is.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+
 
 def count_distinct_where(
     df: DataFrame, keys: Sequence[str], item: str, conditions: Mapping[str, Column | None]

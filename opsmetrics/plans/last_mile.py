@@ -32,7 +32,7 @@ from opsmetrics.functions.columns import (
     vehicle_label,
     weight_class,
 )
-from opsmetrics.operators.aggregates import count_distinct_by, count_distinct_where
+from opsmetrics.operators.aggregates import count_distinct_by, count_distinct_where, tasks_for
 from opsmetrics.operators.history import validity_intervals
 from opsmetrics.rules import DEFAULT_END, DEFAULT_RULES, DEFAULT_START, Rules, as_date
 from opsmetrics.sources.sinks import stored
@@ -164,11 +164,13 @@ def enrich_scans(
     scans: DataFrame,
     src: LastMileSources,
     rules: Rules = DEFAULT_RULES,
+    facts: tuple[str, ...] = ("status",),
 ) -> DataFrame:
     """Resolved scans joined to parcel, driver, stations and agency; rows are NOT yet distinct.
 
     Shipment and driver are required; the two station lookups and the agency
-    interval are optional. Driver attributes stay raw.
+    interval are optional. Driver attributes stay raw. ``facts`` are the columns
+    that tell what happened to the parcel.
     """
     ships = standard_shipments(src.shipments, rules).select(
         "shipment_id", "dest_station_id", "chargeable_weight"
@@ -219,7 +221,7 @@ def enrich_scans(
         "parcel_hub",
         weight_class("chargeable_weight", rules.bulky_weight_limit).alias("bulky_type"),
         "shipment_id",
-        "status",
+        *facts,
         agency_on_day(F.col("_iv_start"), F.col("_iv_agency"), F.col("current_agency")).alias("agency"),
     )
 
@@ -311,19 +313,30 @@ def kept_for_report(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     return enriched.filter(F.col("agency").isNotNull() & (F.col("agency") != rules.excluded_agency))
 
 
-def parcels_by_driver(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Enriched scans as one row per parcel and dimensions: was it ``assigned``, was it ``delivered``?"""
+def parcels_by_driver(
+    scans: DataFrame, src: LastMileSources, rules: Rules = DEFAULT_RULES, tasks: int | None = None
+) -> DataFrame:
+    """Resolved scans as one enriched row per parcel, driver, station and day: was it ``assigned``, was it ``delivered``?
+
+    Scans are grouped while they are narrow, before the lookups add their labels; ``tasks`` share them.
+    Repeated rows of a lookup repeat the result's.
+    """
     status = F.col("status")
-    return enriched.groupBy(*[c for c in ENRICHED_COLUMNS if c != "status"]).agg(
+    by_parcel = scans.repartition(tasks, "shipment_id") if tasks else scans.repartition("shipment_id")
+    visits = by_parcel.groupBy("shipment_id", "driver_id", "content_station_id", "biz_date").agg(
         F.max(status.isin(*rules.delivery_assigned)).alias("assigned"), F.max(status.isin(*rules.delivery_success)).alias("delivered")
     )
+    return enrich_scans(visits, src, rules, ("assigned", "delivered"))
 
 
-def productivity(parcels: DataFrame, handovers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def productivity(
+    parcels: DataFrame, handovers: DataFrame, rules: Rules = DEFAULT_RULES, tasks: int | None = None
+) -> DataFrame:
     """The productivity report from the rows of ``parcels_by_driver`` and handover counts.
 
     One row per distinct 14 dimensions (names, contracts and vehicles normalized)
-    and four handover counts; distinct delivered parcels by bulky class.
+    and four handover counts; distinct delivered parcels by bulky class. ``tasks``
+    share the parcels; without it adaptive execution deals them out.
     """
     kept = kept_for_report(parcels, rules)
     fed = handovers.select(
@@ -346,6 +359,8 @@ def productivity(parcels: DataFrame, handovers: DataFrame, rules: Rules = DEFAUL
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in HANDOVER_COUNTS],
         "shipment_id", "assigned", "delivered", "bulky_type",
     )
+    if tasks:
+        rows = rows.repartition(tasks, "shipment_id", "driver_id")
     assigned, success, b = F.col("assigned"), F.col("delivered"), F.col("bulky_type")
     keys = [*PRODUCTIVITY_DIMENSIONS, *HANDOVER_COUNTS]
     counts = count_distinct_where(
@@ -396,20 +411,23 @@ class LastMileRun:
         return handover_counts_of(self.first_handovers(), self.scanned_driver_ids(), self.src, self.rules)
 
     def parcels(self) -> DataFrame:
-        """One row per parcel and dimensions, computed once into the shared checkpoint folder.
+        """The rows of ``parcels_by_driver``, computed once into the shared checkpoint folder.
 
         The productivity report reads them twice: its rows, and only the driver
         ids for handover credit. A lost executor starts again from the written
         rows, not from the scan log.
         """
         if self._parcels is None:
-            self._parcels = stored(parcels_by_driver(self.enriched_rows(), self.rules))
+            tasks = tasks_for(scan_candidates(self.src.tracking, self.start, self.end, self.rules))
+            self._parcels = stored(parcels_by_driver(self.resolved(), self.src, self.rules, tasks))
         return self._parcels
 
     def productivity(self) -> DataFrame:
+        tasks = tasks_for(self.parcels())
         scanned = self.parcels().select("driver_id").distinct()
-        credit = handover_counts_of(self.first_handovers(), scanned, self.src, self.rules)
-        return productivity(self.parcels(), credit, self.rules)
+        firsts = self.first_handovers().repartition(tasks, "shipment_id")
+        credit = handover_counts_of(firsts, scanned, self.src, self.rules)
+        return productivity(self.parcels(), credit, self.rules, tasks)
 
 
 # Queries over the default window, each taking (spark, source_dir).

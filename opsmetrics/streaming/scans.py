@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from opsmetrics.operators.aggregates import tasks_for
 from opsmetrics.plans.last_mile import (
     HANDOVER_COUNTS,
     earliest_handovers,
@@ -303,8 +304,8 @@ def driver_productivity(
         if not days:
             return
         scans = admission.resolved.read(upto=batch_id).filter(F.col("biz_date").isin(*days))
-        parcels = parcels_by_driver(enrich_scans(scans.select(*admission.resolved.columns), src, rules), rules)
-        report.write(productivity(parcels, credit.counts(days, batch_id), rules), batch_id)
+        parcels = parcels_by_driver(scans.select(*admission.resolved.columns), src, rules)
+        report.write(productivity(parcels, credit.counts(days, batch_id), rules, tasks_for(scans)), batch_id)
         days_done.write(spark.createDataFrame([(d,) for d in days], DAY_SCHEMA), batch_id)
 
     run_batches(stream_table(spark, source_dir, "tracking", max_files_per_trigger), root, step)
@@ -316,5 +317,5 @@ def _productivity_schema(spark: SparkSession, src: SourceTables, rules: Rules) -
     empty = spark.createDataFrame([], RESOLVED_SCHEMA)
     firsts = spark.createDataFrame([], FIRST_HANDOVER_SCHEMA)
     ids = spark.createDataFrame([], DRIVER_SCHEMA)
-    parcels = parcels_by_driver(enrich_scans(empty, src, rules), rules)
+    parcels = parcels_by_driver(empty, src, rules)
     return productivity(parcels, handover_counts_of(firsts, ids, src, rules), rules).schema

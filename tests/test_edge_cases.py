@@ -5,6 +5,9 @@ All rows in these cases are made up for the tests.
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from opsmetrics.operators import aggregates
 from opsmetrics.plans import last_mile, marketplace
 from opsmetrics.sources.schemas import schema_of
 from opsmetrics.sources.tables import LastMileSources, MarketplaceSources
@@ -78,6 +81,24 @@ def test_driver_day(spark):
     assert h1.contract_type == "Subcontractor (Agency)" and h1.rts_assigned_bulky == 0
 
 
+def test_parcels_are_grouped_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(aggregates, "ROWS_PER_TASK", 25)
+    n = 1000
+    rows = {
+        "tracking": [tracking_row(i, 1, 4, 100, None) for i in range(n)],
+        "shipments": [(i, 101, 5000.0, 1, 1, "PH", "local") for i in range(n)],
+        "drivers": [(1, "Ann Lee", None, "active", "2WH", "G", "A")],
+        "stations": [(3, "R", "S", "Home"), (101, "R", "S", "H1")],
+        "agency_transfers": [],
+    }
+    for name in rows:
+        table(spark, name, rows[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    run = last_mile.LastMileRun.load(spark, str(tmp_path), D, D)
+    per_task = run.parcels().groupBy(F.input_file_name()).count().agg(F.sum("count"), F.max("count")).first()
+    assert per_task[0] == n and per_task[1] < 4 * 25
+    assert [r.delivered_success_bulky for r in run.productivity().collect()] == [n]
+
+
 def test_marketplace_day(spark):
     run = dt.date(2024, 5, 2)
     snap = dt.date(2024, 5, 1)
